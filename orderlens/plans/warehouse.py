@@ -152,14 +152,13 @@ def _date_keys(df: DataFrame, dates: DataFrame) -> DataFrame:
     return out.withColumn("date_key", F.coalesce(F.col("date_key"), F.lit(1).cast("long")))
 
 
-def fact_order_items(
+def item_fact_rows(
     raw_items: DataFrame,
     orders: DataFrame,
     reviews: DataFrame,
     dates: DataFrame,
     product_ids: DataFrame,
     seller_ids: DataFrame,
-    keys: bool = True,
 ) -> DataFrame:
     """One row per (order, product, seller) of lines whose order, product and
     seller are known; the first such line wins with quantity 1. Adds the
@@ -170,6 +169,7 @@ def fact_order_items(
     lines; product and seller tests are semi joins against the dimensions'
     id sets (``product_ids``, ``seller_ids``: one id column each, repeats
     allowed), which are small and broadcast at run time when they fit.
+    Keeps the winning line's ``_src_ord``.
     """
     lines = raw_items.select("order_id", "product_id", "seller_id", "price", "freight_value", ORD)
     order_cols = orders.select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("_pdate"))
@@ -193,7 +193,21 @@ def fact_order_items(
         F.lit(1).alias("quantity"),
         ORD,
     )
-    return _keyed(out, "order_item_key", keys)
+    return out
+
+
+def fact_order_items(
+    raw_items: DataFrame,
+    orders: DataFrame,
+    reviews: DataFrame,
+    dates: DataFrame,
+    product_ids: DataFrame,
+    seller_ids: DataFrame,
+    keys: bool = True,
+) -> DataFrame:
+    """The item fact: :func:`item_fact_rows` keyed 1..N in line arrival order."""
+    rows = item_fact_rows(raw_items, orders, reviews, dates, product_ids, seller_ids)
+    return _keyed(rows, "order_item_key", keys)
 
 
 def fact_order_delivery(orders: DataFrame, raw_items: DataFrame, dates: DataFrame, keys: bool = True) -> DataFrame:
