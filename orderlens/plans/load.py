@@ -25,13 +25,14 @@ class ConstraintViolation(RuntimeError):
 
 def land_raw(raw: RawSource, out_dir: str) -> DataFrame:
     """Write a typed copy of each raw table (missing tokens as NULL, arrival
-    order kept in ``_src_ord``) under ``out_dir``/<table>, then report
+    order kept in ``_src_ord``) as ``out_dir``/<table>.parquet, a folder that
+    :func:`~orderlens.sources.raw.open_raw` reads like the raw files, then report
     (table_name, row_count, missing_text_cells) from the landed copies.
     Writing with no shuffle keeps each file's row order in its output file."""
     spark = raw.spark
     parts = []
     for name in RAW_SCHEMAS:
-        path = os.path.join(out_dir, name)
+        path = os.path.join(out_dir, f"{name}.parquet")
         raw.table(name).write.mode("errorifexists").parquet(path)
         landed = spark.read.parquet(path)
         text = [c for c, t in RAW_SCHEMAS[name] if t == "string"]
