@@ -9,6 +9,9 @@ in ``foreachBatch``:
 * the batch's result is written to its own ``_batch=<id>`` partition with
   dynamic partition overwrite.
 
+Arrival order is the order in which the file source takes files (by
+modification time), then row position within a file.
+
 Rerunning a batch after a stop therefore rewrites exactly the same partition,
 and progress is kept in the stream's checkpoint folder, so a stopped run
 resumes where it left off without losing or duplicating rows. No arrival is
