@@ -25,7 +25,7 @@ from orderlens.streaming import orders as streams
 # ---------------------------------------------------------------- helpers
 
 
-def _builder(spark: SparkSession, raw_dir: str, keys: bool = True) -> WarehouseBuilder:
+def _builder(spark: SparkSession, raw_dir: str, keys: bool | set[str] = True) -> WarehouseBuilder:
     return WarehouseBuilder(open_raw(spark, raw_dir), keys=keys)
 
 
@@ -57,7 +57,8 @@ def _model_run(spark: SparkSession, raw_dir: str) -> model.ModelRun:
     """One model run per session and raw folder, shared by the model reports."""
     key = (id(spark), os.path.abspath(raw_dir))
     if key not in _MODEL_RUNS:
-        _MODEL_RUNS[key] = model.run_model(_builder(spark, raw_dir), model.ModelParams())
+        wh = _builder(spark, raw_dir, keys={"fact_order_items"})
+        _MODEL_RUNS[key] = model.run_model(wh, model.ModelParams())
     return _MODEL_RUNS[key]
 
 
@@ -228,7 +229,7 @@ def delivery_descriptive_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def training_dataset(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return model.training_dataset(_builder(spark, raw_dir))
+    return model.training_dataset(_builder(spark, raw_dir, keys={"fact_order_items"}))
 
 
 def train_test_split(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -247,6 +247,20 @@ def top_importances(importances: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "feature", "importance")
 
 
+ROWS_PER_FIT_PARTITION = 2000
+
+
+def _fit_partitions(train: DataFrame) -> DataFrame:
+    """Spread the (capped, small) training rows over a few partitions: each
+    forest pass merges per-partition statistics for every open node, so many
+    tiny partitions cost more than they parallelise, and one partition runs
+    single-threaded."""
+    sc = train.sparkSession.sparkContext
+    n = train.count()
+    parts = max(1, min(sc.defaultParallelism, n // ROWS_PER_FIT_PARTITION))
+    return train.repartition(parts)
+
+
 @dataclass
 class ModelRun:
     """Everything one model run produces."""
@@ -266,7 +280,7 @@ def run_model(wh, params: ModelParams = ModelParams(), checkpoint: bool = True)
     split = train_test_split(rows, params.test_share, params.seed)
     if checkpoint:
         split = split.checkpoint(eager=True)
-    train = split.where(F.col("split") == "train")
+    train = _fit_partitions(split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     model = fit(train, params.forest)
     scored = predictions(model, test)

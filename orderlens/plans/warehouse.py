@@ -246,13 +246,17 @@ class WarehouseBuilder:
     """The eight warehouse tables as lazy plans over one raw source.
 
     ``keys=False`` leaves the surrogate keys other than ``date_key`` NULL, for
-    reports that never read them (numbering costs a shuffle per table).
+    reports that never read them (numbering costs a shuffle per table); a set
+    of table names numbers only those tables.
     Each table is built once per builder and shared by the tables using it.
     """
 
-    def __init__(self, raw: RawSource, keys: bool = True):
+    def __init__(self, raw: RawSource, keys: bool | set[str] = True):
         self.raw = raw
-        self.keys = keys
+        self._keys = keys
+
+    def keyed(self, table: str) -> bool:
+        return self._keys if isinstance(self._keys, bool) else table in self._keys
 
     @cached_property
     def clean_orders(self) -> DataFrame:
@@ -264,23 +268,23 @@ class WarehouseBuilder:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dim_customer(self.raw.table("raw_customers"), self.keys)
+        return dim_customer(self.raw.table("raw_customers"), self.keyed("dim_customer"))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dim_product(self.raw.table("raw_products"), self.keys)
+        return dim_product(self.raw.table("raw_products"), self.keyed("dim_product"))
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return dim_seller(self.raw.table("raw_sellers"), self.keys)
+        return dim_seller(self.raw.table("raw_sellers"), self.keyed("dim_seller"))
 
     @cached_property
     def dim_geolocation(self) -> DataFrame:
-        return dim_geolocation(self.raw.table("raw_geolocation"), self.keys)
+        return dim_geolocation(self.raw.table("raw_geolocation"), self.keyed("dim_geolocation"))
 
     @cached_property
     def dim_order(self) -> DataFrame:
-        return dim_order(self.clean_orders, self.keys)
+        return dim_order(self.clean_orders, self.keyed("dim_order"))
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
@@ -291,12 +295,14 @@ class WarehouseBuilder:
             self.dim_date,
             self.raw.table("raw_products").select("product_id"),
             self.raw.table("raw_sellers").select("seller_id"),
-            self.keys,
+            self.keyed("fact_order_items"),
         )
 
     @cached_property
     def fact_order_delivery(self) -> DataFrame:
-        return fact_order_delivery(self.clean_orders, self.raw.table("raw_order_items"), self.dim_date, self.keys)
+        return fact_order_delivery(
+            self.clean_orders, self.raw.table("raw_order_items"), self.dim_date, self.keyed("fact_order_delivery")
+        )
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
