@@ -36,11 +36,20 @@ def seeded_rank(df: DataFrame, keys: list[str], seed: int, name: str = "_rank",
 
 def capped_sample(df: DataFrame, keys: list[str], cap: int, seed: int) -> DataFrame:
     """Exactly ``cap`` distinct rows drawn uniformly without replacement (all
-    rows when there are at most ``cap``). Planned as a top-k by seeded hash:
-    each task keeps at most ``cap`` candidates, so nothing unbounded is
-    gathered."""
+    rows when there are at most ``cap``): the ``cap`` smallest seeded hashes.
+
+    Rows are counted per order-preserving hash bucket (one partial
+    aggregation); the first bucket whose running count reaches ``cap`` bounds
+    the candidates, so only about ``cap`` rows plus one bucket reach the final
+    top-k, however many partitions or rows the input has."""
     h = seeded_hash(seed, keys, "sample")
-    return df.select("*", h.alias("_h")).orderBy("_h", *keys).limit(cap).drop("_h")
+    staged = df.select("*", h.alias("_h")).withColumn("_b", F.shiftrightunsigned(F.col("_h"), 63 - BUCKET_BITS))
+    counts = staged.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
+    # One row per non-empty bucket (at most 2^BUCKET_BITS rows).
+    running = F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+    boundary = counts.select("_b", running.alias("_run")).where(F.col("_run") >= cap).agg(F.min("_b")).scalar()
+    candidates = staged.where(boundary.isNull() | (F.col("_b") <= boundary))
+    return candidates.orderBy("_h", *keys).limit(cap).drop("_h", "_b")
 
 
 def exact_split(df: DataFrame, keys: list[str], test_share: float, seed: int) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +45,12 @@ def raw_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows stored by batches before ``batch_id`` (None before the first)."""
-    if not os.path.exists(path) and not _exists(spark, path):
+    """Rows stored by batches before ``batch_id`` (None before the first write)."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
         return None
-    return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return stored.where(F.col(BATCH) < batch_id)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

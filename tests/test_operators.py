@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import stats
 from orderlens.operators.dedup import first_by_arrival
 from orderlens.operators.keys import with_dense_key
-from orderlens.operators.sampling import capped_sample, exact_split, seeded_rank
+from orderlens.operators.sampling import capped_sample, exact_split, seeded_hash, seeded_rank
 
 
 def _ord(file, row):
@@ -153,3 +153,11 @@ def test_capped_sample_exact_and_stable(spark):
     ka = sorted(r.k for r in a.collect())
     assert len(set(ka)) == 200 and ka == sorted(r.k for r in b.collect())
     assert capped_sample(df, ["k"], 5000, 42).count() == 2001
+
+
+def test_capped_sample_is_the_smallest_hashes(spark):
+    df = spark.range(30000).select((F.col("id") * 7).alias("k"), (F.col("id") % 5).alias("v"))
+    hashes = sorted((r.h, r.k) for r in df.select("k", seeded_hash(42, ["k"], "sample").alias("h")).collect())
+    expected = sorted(k for _, k in hashes[:1234])
+    got = sorted(r.k for r in capped_sample(df.repartition(9), ["k"], 1234, 42).collect())
+    assert got == expected
