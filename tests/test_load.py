@@ -59,6 +59,7 @@ def test_full_refresh_is_repeatable_and_replaces_everything(spark, data_dir, tmp
 
 
 def test_violations_stop_the_load_before_any_write(spark, raw_dir, tmp_dir):
+    # Made-up rows: an over-long state and an order of an unknown customer.
     folder = raw_dir({
         "raw_customers": [{"customer_id": "c1", "customer_unique_id": "u", "customer_zip_code_prefix": "1", "customer_city": "a", "customer_state": "TOO-LONG-STATE"}],
         "raw_orders": [{"order_id": "o1", "customer_id": "c-unknown", "order_status": "delivered",

@@ -67,6 +67,7 @@ def test_orders_stream_resumes_and_matches_batch(spark, data_dir, tmp_dir):
 def test_late_copy_never_replaces_first_arrival(spark, raw_dir, tmp_dir):
     import pyarrow as pa
 
+    # Made-up orders: o1 arrives, then a later copy of o1 with another status.
     cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
             "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
     folder = os.path.join(tmp_dir, "raw_orders.parquet")
