@@ -247,17 +247,19 @@ def top_importances(importances: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "feature", "importance")
 
 
-ROWS_PER_FIT_PARTITION = 2000
+ROWS_PER_FIT_PARTITION = 250
+MAX_FIT_PARTITIONS = 8
 
 
 def _fit_partitions(train: DataFrame) -> DataFrame:
-    """Spread the (capped, small) training rows over a few partitions: each
-    forest pass merges per-partition statistics for every open node, so many
-    tiny partitions cost more than they parallelise, and one partition runs
-    single-threaded."""
+    """Spread the (capped, small) training rows over a few partitions. Each
+    forest pass merges per-partition statistics of every open node, so beyond
+    a handful of partitions the merge costs more than the parallelism gains
+    (measured: 8 partitions fit in 80-110 s, 16 in 136 s, 32 in 246 s), while
+    a single partition trains on one core."""
     sc = train.sparkSession.sparkContext
     n = train.count()
-    parts = max(1, min(sc.defaultParallelism, n // ROWS_PER_FIT_PARTITION))
+    parts = max(1, min(sc.defaultParallelism, MAX_FIT_PARTITIONS, n // ROWS_PER_FIT_PARTITION))
     return train.repartition(parts)
 
 
