@@ -2,7 +2,7 @@
 day arithmetic and rounding. Every helper returns a JVM-side Column, so the jobs
 stay inside whole-stage code generation."""
 
-from orderlens.functions.text import MISSING_TOKENS, is_missing_text, null_if_missing
+from orderlens.functions.text import MISSING_TOKENS, is_missing_text, nan_to_null, null_if_missing
 from orderlens.functions.time import (
     floor_div,
     fractional_days,
@@ -17,6 +17,7 @@ __all__ = [
     "MISSING_TOKENS",
     "fractional_days",
     "is_missing_text",
+    "nan_to_null",
     "null_if_missing",
     "parse_timestamp",
     "round_half_away",

@@ -24,3 +24,10 @@ def null_if_missing(col: Column | str) -> Column:
     """The text itself, or NULL when it is a missing token."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(~c.isin(*MISSING_TOKENS), c)
+
+
+def nan_to_null(col: Column | str) -> Column:
+    """A floating value, or NULL when it is NaN (NaN means "no value" in the
+    raw files; Spark would otherwise group, sort and average it as a number)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.nanvl(c, F.lit(None).cast("double"))

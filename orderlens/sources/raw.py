@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import null_if_missing
+from orderlens.functions.text import nan_to_null, null_if_missing
 from orderlens.schema import CSV_FILE_NAMES, RAW_SCHEMAS, RAW_TABLES
 
 ORD = "_src_ord"
@@ -41,12 +41,14 @@ def csv_arrival_order() -> Column:
 
 
 def typed_columns(table: str) -> list[Column]:
-    """Declared columns of a raw table, cast, with missing text as NULL."""
+    """Declared columns of a raw table, cast, with missing text and NaN as NULL."""
     cols = []
     for name, dtype in RAW_SCHEMAS[table]:
         c = F.col(name).cast(dtype)
         if dtype == "string":
             c = null_if_missing(c)
+        elif dtype == "double":
+            c = nan_to_null(c)
         cols.append(c.alias(name))
     return cols
 

@@ -89,3 +89,27 @@ def export_jdbc(
         )
         written.append(name)
     return store.row_counts(written).withColumnRenamed("row_count", "rows_written")
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a table of an outside relational database. With a numeric
+    ``partition_column`` and its bounds, the read is split into
+    ``num_partitions`` parallel range queries instead of one connection."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {}))
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism)
+        )
+    return reader.load()

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import null_if_missing
+from orderlens.functions.text import nan_to_null, null_if_missing
 from orderlens.functions.time import fractional_days, parse_timestamp, round_half_away, weekday_name, whole_days
 
 
@@ -67,3 +67,8 @@ def test_weekday_name(spark):
     df = spark.createDataFrame([(dt.date(2016, 11, 5),), (dt.date(2017, 3, 15),)], "d date")
     assert [r[0] for r in df.select(weekday_name("d")).collect()] == ["Saturday", "Wednesday"]
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_nan_becomes_null(spark):
+    df = spark.createDataFrame([(float("nan"),), (1.5,), (None,)], "x double")
+    assert [r[0] for r in df.select(nan_to_null("x")).collect()] == [None, 1.5, None]
