@@ -79,12 +79,14 @@ def clean_orders_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Clean raw orders as they arrive. Keeps two tables under ``work_dir``:
-    ``clean_orders`` (one row per order, first arrival winning whole) and
+    """Clean raw orders as they arrive. Keeps three tables under ``work_dir``:
+    ``clean_orders`` (one row per order, first arrival winning whole),
     ``kpi_deltas`` (per batch and purchase year: sum and count of whole
-    delivery days of the orders that batch added)."""
+    delivery days of the orders that batch added) and ``kpi_published`` (after
+    each batch, the per-year mean delivery days over all orders so far)."""
     cleaned_path = os.path.join(work_dir, "clean_orders")
     kpi_path = os.path.join(work_dir, "kpi_deltas")
+    published_path = os.path.join(work_dir, "kpi_published")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_orders(batch)
@@ -98,6 +100,9 @@ def clean_orders_stream(
             F.count(F.lit(1)).alias("orders"),
         )
         _write_batch(delta, kpi_path, batch_id)
+        # Deltas are one row per batch and year: a small table to re-total.
+        totals = batch.sparkSession.read.parquet(kpi_path).where(F.col(BATCH) <= batch_id)
+        _write_batch(_kpi_means(totals), published_path, batch_id)
 
     stream = raw_stream(spark, source, "raw_orders", max_files_per_trigger)
     return _run(stream, handle, os.path.join(work_dir, "progress_orders"), available_now)
@@ -108,14 +113,19 @@ def cleaned_orders(spark: SparkSession, work_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(work_dir, "clean_orders")).select(*CLEAN_ORDER_COLUMNS)
 
 
-def delivery_kpi(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Current mean whole-day delivery time per purchase year, rounded to 2
-    decimals (halves away from zero), from the per-batch deltas."""
-    d = spark.read.parquet(os.path.join(work_dir, "kpi_deltas"))
-    agg = d.groupBy("year").agg(F.sum("days").alias("_s"), F.sum("orders").alias("_n"))
+def _kpi_means(deltas: DataFrame) -> DataFrame:
+    agg = deltas.groupBy("year").agg(F.sum("days").alias("_s"), F.sum("orders").alias("_n"))
     return agg.select(F.col("year").cast("int").alias("year"), round_half_away("_s", "_n", 2).alias("avg_delivery_days"))
 
 
+def delivery_kpi(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The latest published mean whole-day delivery time per purchase year,
+    rounded to 2 decimals with halves away from zero."""
+    published = spark.read.parquet(os.path.join(work_dir, "kpi_published"))
+    latest = published.agg(F.max(BATCH)).scalar()
+    return published.where(F.col(BATCH) == latest).select("year", "avg_delivery_days")
+
+
 def item_facts_stream(
     spark: SparkSession,
     source: str,

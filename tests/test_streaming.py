@@ -53,6 +53,9 @@ def test_orders_stream_resumes_and_matches_batch(spark, data_dir, tmp_dir):
     work = os.path.join(tmp_dir, "work")
     streams.clean_orders_stream(spark, source, work, max_files_per_trigger=1)
     partial = streams.cleaned_orders(spark, work).count()
+    # The KPI published after the first files equals the batch report over those files.
+    so_far = reports.avg_delivery_by_year(WarehouseBuilder(open_raw(spark, raw_dir), keys=False))
+    assert _same(streams.delivery_kpi(spark, work), so_far)
     _split_files(src, raw_dir, "raw_orders", 5)
     streams.clean_orders_stream(spark, source, work, max_files_per_trigger=2)
     got = streams.cleaned_orders(spark, work)
