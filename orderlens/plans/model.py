@@ -47,7 +47,7 @@ class ForestParams:
     max_depth: int = 20
     seed: int = 42
     max_bins: int = 32
-    max_memory_mb: int = 256
+    max_memory_mb: int = 1024
 
 
 @dataclass(frozen=True)
