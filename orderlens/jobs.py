@@ -114,6 +114,13 @@ def orphan_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each cleaned order's raw payments against its raw lines (price + freight)."""
+    raw = open_raw(spark, raw_dir)
+    orders = WarehouseBuilder(raw, keys=False).clean_orders
+    return quality.payment_reconciliation(orders, raw.table("raw_order_items"), raw.table("raw_order_payments"))
+
+
 def raw_duplicate_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = open_raw(spark, raw_dir)
     return quality.duplicate_ids({t: raw.table(t) for t in quality.ID_COLUMNS})
