@@ -15,12 +15,23 @@ from pyspark.sql import functions as F
 from orderlens.schema import WAREHOUSE
 
 
+# Tables joined on order_id: bucketed alike, their joins need no shuffle.
+ORDER_BUCKETED = ("dim_order", "fact_order_items", "fact_order_delivery")
+
+
 class StoredWarehouse:
-    """The warehouse tables of catalog namespace ``database``."""
+    """The warehouse tables of catalog namespace ``database``.
+
+    With ``buckets``, the order dimension and both facts are bucketed by
+    order_id into that many buckets, so the star joins on order_id read
+    co-located buckets instead of shuffling both sides; writes repartition by
+    order_id first, so each write adds one file per bucket.
+    """
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, buckets: int | None = None):
         self.spark = spark
         self.database = database
+        self.buckets = buckets
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -30,7 +41,10 @@ class StoredWarehouse:
         loc = f" LOCATION '{location}'" if location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{loc}")
         for t in WAREHOUSE.values():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t.name)} ({t.ddl()}) USING parquet")
+            clustered = ""
+            if self.buckets and t.name in ORDER_BUCKETED:
+                clustered = f" CLUSTERED BY (order_id) INTO {int(self.buckets)} BUCKETS"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t.name)} ({t.ddl()}) USING parquet{clustered}")
         return self
 
     def table(self, name: str) -> DataFrame:
@@ -42,7 +56,10 @@ class StoredWarehouse:
         raise AttributeError(item)
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c).cast(t).alias(c) for c, t in WAREHOUSE[name].columns])
+        out = df.select(*[F.col(c).cast(t).alias(c) for c, t in WAREHOUSE[name].columns])
+        if self.buckets and name in ORDER_BUCKETED:
+            out = out.repartition(int(self.buckets), "order_id")
+        return out
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace all rows of a table (columns matched by name)."""

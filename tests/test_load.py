@@ -125,3 +125,26 @@ def test_land_raw_keeps_rows_and_order(spark, data_dir, tmp_dir):
     # The landed copies build the same warehouse as the raw files.
     x, y = WarehouseBuilder(landed).fact_order_items, WarehouseBuilder(raw).fact_order_items
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_bucketed_store_joins_orders_without_shuffle(spark, data_dir, tmp_dir, capsys):
+    from orderlens.plans import delivery
+
+    raw = open_raw(spark, os.path.join(data_dir, "odd"))
+    store = StoredWarehouse(spark, f"b_{uuid.uuid4().hex[:8]}", buckets=4).create(os.path.join(tmp_dir, "bwh"))
+    load.full_refresh(raw, store)
+    files = [f for f in os.listdir(os.path.join(tmp_dir, "bwh", "fact_order_items")) if f.endswith(".parquet")]
+    assert len(files) <= 4
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = store.fact_order_items.join(store.dim_order, "order_id")
+        capsys.readouterr()
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        rows = delivery.delivery_dataset(store)
+        built = delivery.delivery_dataset(WarehouseBuilder(raw, keys=False))
+        assert rows.exceptAll(built).count() == 0 and built.exceptAll(rows).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
