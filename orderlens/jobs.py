@@ -50,12 +50,12 @@ def _refreshed_store(spark: SparkSession, raw_dir: str, name: str) -> StoredWare
     return store
 
 
-_MODEL_RUNS: dict[tuple[int, str], model.ModelRun] = {}
+_MODEL_RUNS: dict[tuple[str, str], model.ModelRun] = {}
 
 
 def _model_run(spark: SparkSession, raw_dir: str) -> model.ModelRun:
     """One model run per session and raw folder, shared by the model reports."""
-    key = (id(spark), os.path.abspath(raw_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
     if key not in _MODEL_RUNS:
         wh = _builder(spark, raw_dir, keys={"fact_order_items"})
         _MODEL_RUNS[key] = model.run_model(wh, model.ModelParams())

@@ -6,16 +6,15 @@ in ``foreachBatch``:
 * rows are deduplicated inside the batch by arrival order (file, row position);
 * an anti join against rows stored by *earlier* batches keeps the first
   arrival of every key, however late a copy comes;
-* the batch's result is written to its own ``_batch=<id>`` partition with
-  dynamic partition overwrite.
+* the batch's result is appended as its own ``_batch=<id>`` partition, unless
+  that batch already committed it.
 
 Arrival order is the order in which the file source takes files (by
 modification time), then row position within a file.
 
-Rerunning a batch after a stop therefore rewrites exactly the same partition,
-and progress is kept in the stream's checkpoint folder, so a stopped run
-resumes where it left off without losing or duplicating rows. No arrival is
-too late: there is no watermark.
+A batch rerun after a stop therefore neither duplicates nor loses rows, and
+progress is kept in the stream's checkpoint folder, so a stopped run resumes
+where it left off. No arrival is too late: there is no watermark.
 """
 
 from __future__ import annotations
@@ -53,14 +52,22 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return stored.where(F.col(BATCH) < batch_id)
 
 
+def _committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True when batch ``batch_id`` already wrote its rows to ``path``."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return stored.where(F.col(BATCH) == batch_id).limit(1).count() > 0
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+    """Append a batch's rows as partition ``_batch=<id>``. A batch that already
+    committed (a rerun after a stop) is not written again; an interrupted write
+    never committed, since Spark commits a write job's files all at once."""
+    if _committed(df.sparkSession, path, batch_id):
+        return
+    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
 
 
 def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True):

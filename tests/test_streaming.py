@@ -112,3 +112,13 @@ def test_item_fact_stream_matches_batch_keys_included(spark, data_dir, tmp_dir):
     batch = WarehouseBuilder(open_raw(spark, raw_dir)).fact_order_items
     assert _same(got, batch)
     assert got.agg(F.max("order_item_key")).first()[0] == got.count()
+
+
+def test_rerun_batch_writes_once(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "out")
+    rows = spark.range(5).withColumnRenamed("id", "k")
+    for _ in range(2):
+        streams._write_batch(rows, path, 0)
+    streams._write_batch(rows.where("k < 2"), path, 1)
+    out = spark.read.parquet(path)
+    assert out.where("_batch = 0").count() == 5 and out.where("_batch = 1").count() == 2
