@@ -80,17 +80,8 @@ RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
-# CSV file names used by the marketplace export, per raw table.
-CSV_FILE_NAMES = {
-    "raw_customers": "olist_customers_dataset.csv",
-    "raw_orders": "olist_orders_dataset.csv",
-    "raw_order_items": "olist_order_items_dataset.csv",
-    "raw_products": "olist_products_dataset.csv",
-    "raw_sellers": "olist_sellers_dataset.csv",
-    "raw_geolocation": "olist_geolocation_dataset.csv",
-    "raw_order_reviews": "olist_order_reviews_dataset.csv",
-    "raw_order_payments": "olist_order_payments_dataset.csv",
-}
+# Default CSV file name per raw table; exports with other names pass a mapping.
+CSV_FILE_NAMES = {name: f"{name}.csv" for name in RAW_SCHEMAS}
 
 
 @dataclass(frozen=True)

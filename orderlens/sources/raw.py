@@ -107,12 +107,17 @@ class RawTables:
 
 class RawSource:
     """Lazily opens the raw tables of one folder, one table at a time, so a job
-    scans only the files it reads."""
+    scans only the files it reads. Parquet tables are ``<table>.parquet`` (a
+    file or a folder of files); CSV files are named by ``csv_names`` (default
+    ``<table>.csv``)."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, folder: str, fmt: str = "parquet", csv_names: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self.csv_names = {**CSV_FILE_NAMES, **(csv_names or {})}
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -123,7 +128,7 @@ class RawSource:
                 path = os.path.join(self.folder, f"{name}.parquet")
                 self._cache[name] = read_raw_parquet(self.spark, path, name)
             elif self.fmt == "csv":
-                path = os.path.join(self.folder, CSV_FILE_NAMES[name])
+                path = os.path.join(self.folder, self.csv_names[name])
                 self._cache[name] = read_raw_csv(self.spark, path, name)
             else:
                 raise ValueError(f"unknown raw format {self.fmt!r}")
@@ -154,6 +159,8 @@ RAW_TABLES_ORDER = (
 assert set(RAW_TABLES_ORDER) == set(RAW_TABLES)
 
 
-def open_raw(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawSource:
+def open_raw(
+    spark: SparkSession, folder: str, fmt: str = "parquet", csv_names: dict[str, str] | None = None
+) -> RawSource:
     """Open the raw order tables stored in ``folder``."""
-    return RawSource(spark, folder, fmt)
+    return RawSource(spark, folder, fmt, csv_names)

@@ -5,7 +5,6 @@ import os
 import pyarrow.parquet as pq
 
 from orderlens.plans.warehouse import WarehouseBuilder
-from orderlens.schema import CSV_FILE_NAMES
 from orderlens.sources.raw import open_raw, read_raw_csv
 
 
@@ -22,14 +21,15 @@ def test_csv_quotes_newlines_tokens_and_zip_text(spark, tmp_dir):
         "c2,u2,01038,N/A,null,y\n"
         "c1,u1,01037,later,RJ,z\n"
     )
+    names = {"raw_order_reviews": "reviews_export.csv", "raw_customers": "customers_export.csv"}
     for name, text in [("raw_order_reviews", reviews), ("raw_customers", customers)]:
-        with open(os.path.join(tmp_dir, CSV_FILE_NAMES[name]), "w", encoding="utf-8") as f:
+        with open(os.path.join(tmp_dir, names[name]), "w", encoding="utf-8") as f:
             f.write(text)
-    r = read_raw_csv(spark, os.path.join(tmp_dir, CSV_FILE_NAMES["raw_order_reviews"]), "raw_order_reviews").collect()
+    r = read_raw_csv(spark, os.path.join(tmp_dir, names["raw_order_reviews"]), "raw_order_reviews").collect()
     assert len(r) == 2
     assert r[0].review_comment_message == 'line one\nline two, with "quotes"' and r[0].review_score == 5
     assert r[1].review_score is None and r[1].review_comment_title is None
-    raw = open_raw(spark, tmp_dir, fmt="csv")
+    raw = open_raw(spark, tmp_dir, fmt="csv", csv_names=names)
     c = raw.table("raw_customers").orderBy("_src_ord").collect()
     assert [x.customer_zip_code_prefix for x in c] == ["01037", "01038", "01037"]
     assert c[0].customer_city is None and c[1].customer_state is None
