@@ -277,8 +277,13 @@ class ModelRun:
 
 def run_model(wh, params: ModelParams = ModelParams(), checkpoint: bool = True) -> ModelRun:
     """Training rows, split, fit on train, score test, metrics and importances.
-    The capped rows are checkpointed (lineage cut in the shared folder)."""
+    The capped rows and the split are checkpointed (lineage cut in the shared
+    checkpoint folder)."""
     rows = training_dataset(wh, params.cap, params.seed)
+    if checkpoint:
+        # The split counts, buckets and ranks the rows: read them from one
+        # materialised copy rather than re-running the warehouse join each time.
+        rows = rows.checkpoint(eager=True)
     split = train_test_split(rows, params.test_share, params.seed)
     if checkpoint:
         split = split.checkpoint(eager=True)
