@@ -95,3 +95,22 @@ def test_reports_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
+
+
+def test_duplicate_ids_match_pandas(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    tokens = ["", "NA", "N/A", "null", "NULL", "nan", "None"]
+    ids = {"raw_customers": "customer_id", "raw_orders": "order_id", "raw_products": "product_id", "raw_sellers": "seller_id"}
+    expected = set()
+    for table, id_col in ids.items():
+        pdf = pd.read_parquet(os.path.join(folder, f"{table}.parquet"))
+        for c in pdf.columns:
+            if pdf[c].dtype == object:
+                pdf[c] = pdf[c].where(~pdf[c].isin(tokens), None)
+        rows = pdf.astype(object).where(pdf.notna(), None)
+        for key, group in rows.groupby(id_col, dropna=False):
+            if len(group) > 1:
+                distinct = {tuple(r) for r in group.itertuples(index=False, name=None)}
+                expected.add((table, key, len(group), len(distinct) > 1))
+    got = {(r.table_name, r.id, r.copies, r.conflicting) for r in jobs.raw_duplicate_ids(spark, folder).collect()}
+    assert got == expected and any(c for *_, c in got) and not all(c for *_, c in got)

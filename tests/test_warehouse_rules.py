@@ -145,3 +145,32 @@ def test_average_rounds_half_away_from_zero(spark, raw_dir):
     wh = WarehouseBuilder(open_raw(spark, raw_dir({**BASE, "raw_orders": orders})), keys=False)
     assert reports.avg_delivery_by_year(wh).first().avg_delivery_days == 1.01
     assert wh.fact_order_delivery.select(F.sum("order_actual_delivery_days")).first()[0] == 201
+
+
+def test_constraint_check_counts_each_rule(spark):
+    from orderlens.plans.quality import constraint_check
+    from orderlens.schema import WAREHOUSE
+
+    def empty(name):
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in WAREHOUSE[name].columns))
+
+    tables = {name: empty(name) for name in WAREHOUSE}
+    schema = ", ".join(f"{c} {t}" for c, t in WAREHOUSE["dim_customer"].columns)
+    # Made-up customers: a shared key, a NULL key, a repeated id and an over-long state.
+    tables["dim_customer"] = spark.createDataFrame(
+        [(1, "c1", "u", "x", "SP"), (1, "c2", "u", "x", "SP"), (None, "c2", "u", "x", "S" * 11), (3, None, "u", "x", None)], schema
+    )
+    fschema = ", ".join(f"{c} {t}" for c, t in WAREHOUSE["fact_order_delivery"].columns)
+    tables["fact_order_delivery"] = spark.createDataFrame(
+        [(1, "o1", "c1", None, None, 0, Decimal("0"), 1, 1, 0), (2, "o2", "zz", None, 7, 0, Decimal("0"), 1, 1, 0)], fschema
+    )
+    out = {(r.table_name, r.rule, r.column_name): r.violations for r in constraint_check(tables).collect()}
+    assert len(out) == 42
+    assert out[("dim_customer", "primary_key", "customer_key")] == 3
+    assert out[("dim_customer", "unique", "customer_id")] == 2
+    assert out[("dim_customer", "length", "customer_state")] == 1
+    assert out[("fact_order_delivery", "foreign_key", "customer_id")] == 1
+    assert out[("fact_order_delivery", "foreign_key", "order_id")] == 2
+    assert out[("fact_order_delivery", "foreign_key", "geolocation_id")] == 1
+    assert out[("fact_order_delivery", "foreign_key", "date_key")] == 0
+    assert sum(out.values()) == 3 + 2 + 1 + 1 + 2 + 1
