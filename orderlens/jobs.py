@@ -18,7 +18,8 @@ from orderlens.plans import delivery, load, model, quality, reports
 from orderlens.plans.warehouse import CLEAN_ORDER_COLUMNS, WarehouseBuilder, first_reviews
 from orderlens.schema import WAREHOUSE
 from orderlens.session import new_work_dir
-from orderlens.sources.raw import open_raw
+from orderlens.operators.dedup import first_by_arrival
+from orderlens.sources.raw import ORD, open_raw
 from orderlens.sources.warehouse import StoredWarehouse
 from orderlens.streaming import orders as streams
 
@@ -219,6 +220,14 @@ delivery_by_state_pair = _analysis(delivery.delivery_by_state_pair)
 review_score_by_delay = _analysis(delivery.review_score_by_delay)
 
 
+def delivery_days_by_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivery time per band of customer-to-seller distance."""
+    raw = open_raw(spark, raw_dir)
+    customers = first_by_arrival(raw.table("raw_customers").select("customer_id", "customer_zip_code_prefix", ORD), "customer_id")
+    sellers = first_by_arrival(raw.table("raw_sellers").select("seller_id", "seller_zip_code_prefix", ORD), "seller_id")
+    return delivery.delivery_days_by_distance(WarehouseBuilder(raw, keys=False), customers.drop(ORD), sellers.drop(ORD))
+
+
 def delivery_descriptive_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build the delivery rows once (checkpointed), write the six result tables
     under a new folder, and report each table's row count."""

@@ -132,3 +132,72 @@ DESCRIPTIVE_REPORTS = {
     "delivery_box_by_seller_state": delivery_box_by_seller_state,
     "delivery_correlation": delivery_correlation,
 }
+
+
+EARTH_RADIUS_KM = 6371.0088  # mean Earth radius
+DISTANCE_BAND_KM = 100
+
+
+def zip_positions(geolocation: DataFrame) -> DataFrame:
+    """Mean latitude and longitude per zip prefix (one row per prefix)."""
+    return geolocation.groupBy("geolocation_zip_code_prefix").agg(
+        F.avg("latitude").alias("lat"), F.avg("longitude").alias("lng")
+    )
+
+
+def haversine_km(lat1, lng1, lat2, lng2):
+    """Great-circle distance in km between two positions given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    # Clamp rounding above 1; NULL stays NULL (least() would skip it).
+    root = F.sqrt(a)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(root > 1, F.lit(1.0)).otherwise(root))
+
+
+def delivery_days_by_distance(wh, customer_zips: DataFrame, seller_zips: DataFrame, band_km: int = DISTANCE_BAND_KM) -> DataFrame:
+    """Delivery rows (one per item fact with a delivery time) per band of
+    customer-to-seller distance: rows, mean distance and mean delivery days.
+    Distance runs between the mean positions of the two zip prefixes; rows
+    whose customer or seller has no known position form the NULL band, so n
+    sums to the delivery rows. ``customer_zips`` / ``seller_zips``: one row per
+    id with its zip prefix. The positions table has one row per zip prefix."""
+    orders = wh.dim_order.select(
+        "order_id",
+        fractional_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"),
+    ).where(F.col("delivery_days").isNotNull())
+    pos = zip_positions(wh.dim_geolocation)
+    cpos = customer_zips.join(
+        pos.withColumnsRenamed({"geolocation_zip_code_prefix": "zip", "lat": "c_lat", "lng": "c_lng"}),
+        F.col("customer_zip_code_prefix") == F.col("zip"),
+        "left",
+    ).select("customer_id", "c_lat", "c_lng")
+    spos = seller_zips.join(
+        pos.withColumnsRenamed({"geolocation_zip_code_prefix": "zip", "lat": "s_lat", "lng": "s_lng"}),
+        F.col("seller_zip_code_prefix") == F.col("zip"),
+        "left",
+    ).select("seller_id", "s_lat", "s_lng")
+    facts = wh.fact_order_items.select("order_id", "customer_id", "seller_id")
+    customers = wh.dim_customer.select("customer_id")
+    sellers = wh.dim_seller.select("seller_id")
+    rows = (
+        facts.join(orders, "order_id")
+        .join(customers, "customer_id")
+        .join(sellers, "seller_id")
+        .join(cpos, "customer_id", "left")
+        .join(spos, "seller_id", "left")
+        .withColumn("distance_km", haversine_km("c_lat", "c_lng", "s_lat", "s_lng"))
+    )
+    band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("int")
+    agg = rows.groupBy(band.alias("distance_from_km")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("distance_km").alias("avg_distance_km"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+    )
+    return agg.select(
+        "distance_from_km",
+        (F.col("distance_from_km") + band_km).alias("distance_to_km"),
+        "n",
+        "avg_distance_km",
+        "avg_delivery_days",
+    )

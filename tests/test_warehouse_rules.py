@@ -174,3 +174,36 @@ def test_constraint_check_counts_each_rule(spark):
     assert out[("fact_order_delivery", "foreign_key", "geolocation_id")] == 1
     assert out[("fact_order_delivery", "foreign_key", "date_key")] == 0
     assert sum(out.values()) == 3 + 2 + 1 + 1 + 2 + 1
+
+
+def test_delivery_days_by_distance(spark, raw_dir, data_dir):
+    import os
+
+    from orderlens import jobs
+
+    # Made-up positions: zips 00001 and 00002 one degree of latitude apart (about 111.2 km).
+    tables = {
+        **BASE,
+        "raw_customers": [
+            {"customer_id": "c1", "customer_unique_id": "u1", "customer_zip_code_prefix": "00001", "customer_city": "a", "customer_state": "SP"},
+            {"customer_id": "c2", "customer_unique_id": "u2", "customer_zip_code_prefix": "99999", "customer_city": "b", "customer_state": "SP"},
+        ],
+        "raw_sellers": [{"seller_id": "s1", "seller_zip_code_prefix": "00002", "seller_city": "x", "seller_state": "SP"}],
+        "raw_geolocation": [
+            {"geolocation_zip_code_prefix": "00001", "geolocation_lat": -10.0, "geolocation_lng": -50.0},
+            {"geolocation_zip_code_prefix": "00001", "geolocation_lat": -10.0, "geolocation_lng": -50.0},
+            {"geolocation_zip_code_prefix": "00002", "geolocation_lat": -11.0, "geolocation_lng": -50.0},
+        ],
+        "raw_orders": [
+            _order("o1", "c1", "2017-01-01 00:00:00", "2017-01-03 12:00:00"),
+            _order("o2", "c2", "2017-01-01 00:00:00", "2017-01-02 00:00:00"),
+        ],
+        "raw_order_items": [_item("o1"), _item("o2")],
+    }
+    out = {r.distance_from_km: r for r in jobs.delivery_days_by_distance(spark, raw_dir(tables)).collect()}
+    assert set(out) == {100, None}
+    assert abs(out[100].avg_distance_km - 111.195) < 0.01 and out[100].avg_delivery_days == 2.5
+    assert out[None].n == 1 and out[None].avg_delivery_days == 1.0
+    odd = os.path.join(data_dir, "odd")
+    total = sum(r.n for r in jobs.delivery_days_by_distance(spark, odd).collect())
+    assert total == jobs.delivery_dataset(spark, odd).count()
