@@ -143,20 +143,8 @@ class RawSource:
         raise AttributeError(item)
 
     def all(self) -> RawTables:
-        return RawTables(*[self.table(t) for t in RAW_TABLES_ORDER])
-
-
-RAW_TABLES_ORDER = (
-    "raw_customers",
-    "raw_orders",
-    "raw_order_items",
-    "raw_order_reviews",
-    "raw_order_payments",
-    "raw_products",
-    "raw_sellers",
-    "raw_geolocation",
-)
-assert set(RAW_TABLES_ORDER) == set(RAW_TABLES)
+        """All eight tables (in the order of :data:`~orderlens.schema.RAW_TABLES`)."""
+        return RawTables(*[self.table(t) for t in RAW_TABLES])
 
 
 def open_raw(
