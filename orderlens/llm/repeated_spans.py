@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.common import block_count, read_table
 
 BLOCK_BYTES = 2 << 20
-_SLICE = 4 << 20
+_SLICE = 1 << 16  # window positions hashed at a time; the arrays stay in a core's cache
 _ODD = [np.uint64(x) for x in (
     0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xA0761D6478BD642F,
 )]
@@ -162,15 +162,22 @@ def _packed(block: int, n: int, keys: np.ndarray, more: np.ndarray | None = None
     bucket = ((keys >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
     first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else np.zeros(0, np.int64)
     cut = list(zip(first, np.append(first[1:], len(keys)), strict=True))
-    part = lambda x: [None if x is None else x[a:b].tobytes() for a, b in cut]
+    part = lambda x: [None if x is None else _planes(x[a:b]) for a, b in cut]
     return pa.table({
         "bucket": pa.array(bucket[first].astype(np.int64)), "block": pa.array([block] * len(cut), pa.int64()),
         "keys": pa.array(part(keys), pa.binary()), "more": pa.array(part(more), pa.binary()), "ids": pa.array(part(ids), pa.binary()),
     })
 
 
+def _planes(x: np.ndarray) -> bytes:
+    """Values byte plane by byte plane: leading bytes of sorted keys and of ids then compress well."""
+    return x.view(np.uint8).reshape(len(x), -1).T.tobytes()
+
+
 def _column(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1).T for x in table[name].to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind)[:, 0] if parts else np.zeros(0, kind)
 
 
 def _marks(table: pa.Table, level: int, keys: np.ndarray, marks: np.ndarray) -> pa.Table:
@@ -180,7 +187,7 @@ def _marks(table: pa.Table, level: int, keys: np.ndarray, marks: np.ndarray) ->
     for block, a, b in zip(table["block"].to_pylist(), np.append(0, ends[:-1]), ends, strict=True):
         hit = np.flatnonzero(marks[a:b])
         if len(hit):
-            rows.append((block, level, keys[a:b][hit].tobytes(), marks[a:b][hit].tobytes()))
+            rows.append((block, level, _planes(keys[a:b][hit]), _planes(marks[a:b][hit])))
     kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
     return pa.table({c: pa.array([r[i] for r in rows], k) for i, (c, k) in enumerate(zip(("block", "level", "keys", "marks"), kinds, strict=True))})
 
