@@ -81,7 +81,8 @@ def _neighbours(heads: DataFrame) -> DataFrame:
 
 def _confirmed(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links inside candidate groups that hold on full shingle sets."""
-    members = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    # A merge join at every size: the group table grows with the corpus, so it is never broadcast.
+    members = rows.join(groups.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
     sizes = rows.select("doc_id", F.octet_length("text").alias("n")).join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     sizes = stored(sizes.groupBy("component").agg(F.sum("n").alias("n")), "group-sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
