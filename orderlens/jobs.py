@@ -51,18 +51,39 @@ def _refreshed_store(spark: SparkSession, raw_dir: str, name: str) -> StoredWare
     return store
 
 
-_MODEL_RUNS: dict[tuple[str, str], model.ModelRun] = {}
+_MODEL_RUNS: dict[tuple, model.ModelRun] = {}
+
+
+def _input_files(spark: SparkSession, raw_dir: str) -> tuple:
+    """Path, size and time of every file that the model's rows come from."""
+    files = []
+    for table in ("raw_customers", "raw_orders", "raw_order_items", "raw_order_reviews", "raw_products", "raw_sellers"):
+        rows = spark.read.parquet(f"{raw_dir}/{table}.parquet")
+        state = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files += sorted(map(tuple, state.collect()))
+    return tuple(files)
 
 
 def _model_run(spark: SparkSession, raw_dir: str) -> model.ModelRun:
-    """One model run per session and raw folder, shared by the model reports."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
+    """The model run over the present input files, shared by the model reports.
+
+    Only the latest run is kept; changed files give a new one."""
+    key = (spark.sparkContext.applicationId, _input_files(spark, raw_dir))
     if key not in _MODEL_RUNS:
         wh = _builder(spark, raw_dir, keys={"fact_order_items"})
-        _MODEL_RUNS[key] = model.run_model(wh, model.ModelParams())
+        run = model.run_model(wh, model.ModelParams())
+        _MODEL_RUNS.clear()
+        _MODEL_RUNS[key] = run
     return _MODEL_RUNS[key]
 
 
+def _quarantined(rows: DataFrame, name: str) -> DataFrame:
+    """Write rejected rows to a new quarantine table and return what it holds."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- warehouse build
 
 
@@ -101,18 +122,22 @@ def constraint_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def unparsable_order_timestamps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.unparsable_order_timestamps(open_raw(spark, raw_dir).table("raw_orders"))
+    """Order timestamp texts that cannot be read, stored in a quarantine table."""
+    rejected = quality.unparsable_order_timestamps(open_raw(spark, raw_dir).table("raw_orders"))
+    return _quarantined(rejected, "quarantine_timestamps")
 
 
 def orphan_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item lines that the item fact drops, stored in a quarantine table."""
     raw = open_raw(spark, raw_dir)
     b = WarehouseBuilder(raw, keys=False)
-    return quality.orphan_order_items(
+    dropped = quality.orphan_order_items(
         raw.table("raw_order_items"),
         b.clean_orders,
         raw.table("raw_products").select("product_id"),
         raw.table("raw_sellers").select("seller_id"),
     )
+    return _quarantined(dropped, "quarantine_items")
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Planned as a grouped ``min`` over struct(order, columns): Spark runs it with a
 map-side partial aggregation, so a key held by a huge number of copies is
 collapsed before the shuffle and never lands whole in one task (unlike a
-``row_number`` window, which shuffles and sorts every copy).
+``row_number`` window, which shuffles every copy). Each task sorts its own rows
+to do so.
 """
 
 from __future__ import annotations

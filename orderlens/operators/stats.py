@@ -126,14 +126,22 @@ def outlier_rows(df: DataFrame, group: str, value: str) -> DataFrame:
     return joined.where((v < F.col("_q1") - 1.5 * iqr) | (v > F.col("_q3") + 1.5 * iqr)).select(*df.columns)
 
 
-def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column, diagonal: bool) -> Column:
-    defined = (n >= 2) & (sxx > 0) & (syy > 0)
+def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column, varies: Column, diagonal: bool) -> Column:
+    # A constant column is told by its extremes: its squared deviations can come out slightly
+    # above zero when partial sums are merged.
+    defined = (n >= 2) & varies & (sxx > 0) & (syy > 0)
     if diagonal:
         return F.when(defined, F.lit(1.0))
     r = sxy / F.sqrt(sxx * syy)
     return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
+def _varies(column: str, other: str) -> Column:
+    """Whether ``column`` has two different values on the rows where ``other`` is present."""
+    x = F.when(F.col(other).isNotNull(), F.col(column))
+    return F.min(x) < F.max(x)
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns``, each pair over the rows
     where both are present; NULL when fewer than two such rows or a column is
@@ -149,6 +157,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{i}_{j}"),
             F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{i}_{j}"),
             F.regr_count(F.col(b), F.col(a)).alias(f"n_{i}_{j}"),
+            (_varies(a, b) & _varies(b, a)).alias(f"varies_{i}_{j}"),
         ]
     moments = x.agg(*aggs)
     cells = []
@@ -160,6 +169,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                 F.col(f"sxx_{lo}_{hi}"),
                 F.col(f"syy_{lo}_{hi}"),
                 F.col(f"n_{lo}_{hi}"),
+                F.col(f"varies_{lo}_{hi}"),
                 diagonal=i == j,
             )
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.cast("double").alias("r")))

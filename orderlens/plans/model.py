@@ -47,6 +47,8 @@ class ForestParams:
     max_depth: int = 20
     seed: int = 42
     max_bins: int = 32
+    # Least rows in a leaf.
+    min_leaf: int = 20
     # Split-statistics memory per task and pass; None sizes it from the heap.
     max_memory_mb: int | None = None
 
@@ -210,6 +212,7 @@ def _preprocessing(train: DataFrame, forest: ForestParams | None) -> tuple[Pipel
                 subsamplingRate=1.0,
                 impurity="variance",
                 maxBins=forest.max_bins,
+                minInstancesPerNode=forest.min_leaf,
                 maxMemoryInMB=memory,
                 cacheNodeIds=True,
             )
@@ -252,12 +255,13 @@ def regression_metrics(scored: DataFrame, split: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("MAE"),
         F.sum(err * err).alias("_sse"),
         (F.var_pop("label") * F.count(F.lit(1))).alias("_sst"),
+        (F.min("label") < F.max("label")).alias("_varies"),
     )
     sizes = split.agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("train_size"),
         F.count(F.when(F.col("split") == "test", 1)).alias("test_size"),
     )
-    r2 = F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst"))
+    r2 = F.when(F.col("_varies") & (F.col("_sst") > 0), 1 - F.col("_sse") / F.col("_sst"))
     s = sizes.select(F.struct("train_size", "test_size")).scalar()
     return test.select(
         F.col("MAE").cast("double").alias("MAE"),
@@ -274,20 +278,19 @@ def top_importances(importances: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "feature", "importance")
 
 
-ROWS_PER_FIT_PARTITION = 250
-MAX_FIT_PARTITIONS = 8
+FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 100_000
 
 
-def _fit_partitions(train: DataFrame) -> DataFrame:
-    """Spread the (capped, small) training rows over a few partitions. Each
-    forest pass merges per-partition statistics of every open node, so beyond
-    a handful of partitions the merge costs more than the parallelism gains
-    (measured: 8 partitions fit in 80-110 s, 16 in 136 s, 32 in 246 s), while
-    a single partition trains on one core."""
-    sc = train.sparkSession.sparkContext
-    n = train.count()
-    parts = max(1, min(sc.defaultParallelism, MAX_FIT_PARTITIONS, n // ROWS_PER_FIT_PARTITION))
-    return train.repartition(parts)
+def fit_layout(train: DataFrame) -> DataFrame:
+    """Deal training rows to partitions by their key alone, in key order.
+
+    Bootstrap draws depend on which rows share a partition, so the layout follows
+    from the data and not from the cluster: the same rows give the same forest
+    anywhere. Small training sets take 8 partitions, since each pass merges the
+    statistics of all partitions; larger ones get one more per 100,000 rows."""
+    parts = FIT_PARTITIONS + train.count() // ROWS_PER_FIT_PARTITION
+    return train.repartition(parts, "order_item_key").sortWithinPartitions("order_item_key")
 
 
 @dataclass
@@ -314,7 +317,7 @@ def run_model(wh, params: ModelParams = ModelParams(), checkpoint: bool = True)
     split = train_test_split(rows, params.test_share, params.seed)
     if checkpoint:
         split = split.checkpoint(eager=True)
-    train = _fit_partitions(split.where(F.col("split") == "train"))
+    train = fit_layout(split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     model = fit(train, params.forest)
     scored = predictions(model, test)

@@ -72,20 +72,16 @@ def new_customers(wh, new_year: int = 2017, old_year: int = 2016) -> DataFrame:
     row per item, with the customer's city.
 
     SQL ``NOT IN`` semantics: a NULL customer among the old year's items empties
-    the result. Planned as an anti join plus a one-value "old year has a NULL"
-    subquery, so the old year's ids are shuffled like any join side instead of
-    being broadcast whole."""
-    items = _items_dated(wh).select("customer_id", "year")
-    old = items.where(F.col("year") == old_year)
-    old_ids = old.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    old_has_null = old.agg(F.max(F.col("customer_id").isNull().cast("int"))).scalar()
+    the result. One pass over the items of both years counts, per customer, what
+    was bought in each; a customer's row is then repeated once per new item."""
+    both = _items_dated(wh).select("customer_id", "year").where(F.col("year").isin(new_year, old_year))
+    count = lambda year: F.count(F.when(F.col("year") == year, 1))
+    bought = both.groupBy("customer_id").agg(count(new_year).cast("int").alias("new"), count(old_year).alias("old"))
+    old_has_null = bought.where(F.col("customer_id").isNull()).agg(F.max(F.col("old"))).scalar()
     customers = wh.dim_customer.select("customer_id", "customer_city")
-    new = items.where(F.col("year") == new_year).join(customers, "customer_id")
-    return (
-        new.join(old_ids, "customer_id", "left_anti")
-        .where(F.coalesce(old_has_null, F.lit(0)) == 0)
-        .select("customer_id", "customer_city")
-    )
+    fresh = bought.where((F.col("old") == 0) & (F.col("new") > 0)).join(customers, "customer_id")
+    repeated = fresh.where(F.coalesce(old_has_null, F.lit(0)) == 0)
+    return repeated.select("customer_id", "customer_city", F.explode(F.array_repeat(F.lit(0), F.col("new")))).drop("col")
 
 
 def avg_delivery_by_year(wh) -> DataFrame:

@@ -14,5 +14,6 @@ LEFT JOIN (
   FROM raw_order_payments GROUP BY 1
 ) p ON p.order_id = o.order_id
 LEFT JOIN (
-  SELECT order_id, count(*) AS lines, sum(price) AS price, sum(freight_value) AS freight FROM item_lines GROUP BY order_id
+  SELECT order_id, count(*) AS lines, sum(price) AS price, sum(freight_value) AS freight
+  FROM (SELECT DISTINCT order_id, order_item_id, price, freight_value FROM item_lines) GROUP BY order_id
 ) l ON l.order_id = o.order_id

@@ -52,22 +52,12 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return stored.where(F.col(BATCH) < batch_id)
 
 
-def _committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """True when batch ``batch_id`` already wrote its rows to ``path``."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return stored.where(F.col(BATCH) == batch_id).limit(1).count() > 0
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append a batch's rows as partition ``_batch=<id>``. A batch that already
-    committed (a rerun after a stop) is not written again; an interrupted write
-    never committed, since Spark commits a write job's files all at once."""
-    if _committed(df.sparkSession, path, batch_id):
-        return
-    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
+    """Write a batch's rows as partition ``_batch=<id>``, replacing that partition whole.
+    A batch that runs again after a stop, even one in the middle of the write, leaves its
+    rows exactly once."""
+    rows = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
 def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True):
@@ -148,7 +138,9 @@ def item_facts_stream(
     """Load item facts as raw item lines arrive, against static cleaned orders,
     first reviews, dates and product / seller ids (materialise them first).
     A line whose (order, product, seller) already arrived is ignored; kept
-    lines are keyed in arrival order, continuing from the stored maximum."""
+    lines are keyed in arrival order, continuing from the stored maximum. Files
+    arrive in order of their modification time, so keys equal those of a batch
+    build only where that is also the order of their paths."""
     facts_path = os.path.join(work_dir, "fact_order_items")
     cols = WAREHOUSE["fact_order_items"].column_names
 

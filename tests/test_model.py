@@ -85,3 +85,19 @@ def test_model_outputs_written(spark, run, tmp_dir):
     assert csv.columns == ["feature", "importance"] and csv.count() == len(run.model.feature_names)
     js = spark.read.json(paths["metrics"])
     assert sorted(js.columns) == ["MAE", "R2", "test_size", "train_size"] and js.count() == 1
+
+
+def test_forest_depends_on_rows_not_on_their_layout(run):
+    train, test = (run.split.where(F.col("split") == s) for s in ("train", "test"))
+    few = model.ForestParams(num_trees=3, max_depth=5)
+    found = []
+    for parts in (1, 5):
+        fitted = model.fit(model.fit_layout(train.repartition(parts)), few)
+        found.append(sorted((r.order_item_key, r.prediction) for r in model.predictions(fitted, test).collect()))
+    assert found[0] == found[1]
+
+
+def test_equal_labels_have_no_r2(spark):
+    scored = spark.range(196, numPartitions=4).selectExpr("0.1D + 0.2D AS label", "CAST(id AS DOUBLE) AS prediction")
+    split = spark.createDataFrame([(1, "train"), (2, "test")], "order_item_key long, split string")
+    assert model.regression_metrics(scored, split).first().R2 is None

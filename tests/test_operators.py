@@ -161,3 +161,12 @@ def test_capped_sample_is_the_smallest_hashes(spark):
     expected = sorted(k for _, k in hashes[:1234])
     got = sorted(r.k for r in capped_sample(df.repartition(9), ["k"], 1234, 42).collect())
     assert got == expected
+
+
+def test_correlation_of_a_constant_column_is_null(spark):
+    from orderlens.operators.stats import correlation_matrix
+
+    for rows in (49, 103):
+        x = spark.range(4 * rows, numPartitions=4).selectExpr("CAST(id % 7 AS DOUBLE) AS a", "1 AS quantity")
+        cells = {(r.col_a, r.col_b): r.r for r in correlation_matrix(x, ["a", "quantity"]).collect()}
+        assert cells == {("a", "a"): 1.0, ("a", "quantity"): None, ("quantity", "a"): None, ("quantity", "quantity"): None}

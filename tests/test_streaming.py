@@ -120,5 +120,9 @@ def test_rerun_batch_writes_once(spark, tmp_dir):
     for _ in range(2):
         streams._write_batch(rows, path, 0)
     streams._write_batch(rows.where("k < 2"), path, 1)
+    # A stop in the middle of batch 2 left two of its rows in place.
+    rows.where("k < 2").write.parquet(os.path.join(path, "_batch=2"))
+    streams._write_batch(rows, path, 2)
+    assert sorted(r.k for r in spark.read.parquet(path).where("_batch = 2").collect()) == [0, 1, 2, 3, 4]
     out = spark.read.parquet(path)
     assert out.where("_batch = 0").count() == 5 and out.where("_batch = 1").count() == 2

@@ -207,3 +207,41 @@ def test_delivery_days_by_distance(spark, raw_dir, data_dir):
     odd = os.path.join(data_dir, "odd")
     total = sum(r.n for r in jobs.delivery_days_by_distance(spark, odd).collect())
     assert total == jobs.delivery_dataset(spark, odd).count()
+
+
+def test_sales_reports_on_hand_worked_rows(spark, raw_dir):
+    orders = [_order("o1", "c1", "2016-12-31 23:59:59"), _order("o2", "c2", "2017-01-01 00:00:00"), _order("o3", "c2", "2017-03-01 08:00:00")]
+    items = [_item("o1", price=10), _item("o2", price=20), _item("o2", pid="p2", price="0.50", n=2), _item("o3", pid="p2", price=5), _item("o3", pid="p2", price=5, n=2)]
+    wh = WarehouseBuilder(open_raw(spark, raw_dir({**BASE, "raw_orders": orders, "raw_order_items": items})), keys=False)
+    assert [tuple(r) for r in reports.sales_by_year(wh).collect()] == [(2016, Decimal("10.00")), (2017, Decimal("25.50"))]
+    # The repeated product of o3 is one item fact.
+    assert [tuple(r)[-1] for r in reports.product_revenue(wh).collect()] == [Decimal("30.00"), Decimal("5.50")]
+    # The rollup adds price and freight (1 per line) of each item fact.
+    totals = {(r[0], r[1]): r[2] for r in reports.sales_rollup(wh).collect()}
+    assert totals == {
+        (2016, 12): Decimal("11.00"), (2016, None): Decimal("11.00"), (2017, 1): Decimal("22.50"), (2017, 3): Decimal("6.00"),
+        (2017, None): Decimal("28.50"), (None, None): Decimal("39.50"),
+    }
+
+
+def test_changed_input_files_are_noticed(spark, raw_dir):
+    from conftest import write_raw
+    from orderlens.jobs import _input_files
+
+    folder = raw_dir(BASE)
+    before = _input_files(spark, folder)
+    assert _input_files(spark, folder) == before
+    write_raw(folder, {**BASE, "raw_orders": [_order("o1", "c1", "2017-01-01 10:00:00")]})
+    assert _input_files(spark, folder) != before
+
+
+def test_rejected_rows_are_stored(spark, raw_dir):
+    import os
+
+    from orderlens import jobs
+
+    folder = raw_dir({**BASE, "raw_orders": [_order("o1", "c1", "bad")], "raw_order_items": [_item("o1"), _item("nowhere")]})
+    for job, rows in ((jobs.unparsable_order_timestamps, [("o1", "order_purchase_timestamp", "bad")]), (jobs.orphan_order_items, [("nowhere", 1, "p1", "s1", "unknown_order")])):
+        found = job(spark, folder)
+        assert [tuple(r) for r in found.collect()] == rows
+        assert all("quarantine" in os.path.dirname(f) for f in found.inputFiles())
