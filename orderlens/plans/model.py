@@ -47,8 +47,8 @@ class ForestParams:
     max_depth: int = 20
     seed: int = 42
     max_bins: int = 32
-    # Least rows in a leaf.
-    min_leaf: int = 20
+    # Least rows in a leaf; smaller leaves fit the noise of single deliveries.
+    min_leaf: int = 50
     # Split-statistics memory per task and pass; None sizes it from the heap.
     max_memory_mb: int | None = None
 
