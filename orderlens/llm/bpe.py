@@ -15,6 +15,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from orderlens.llm.common import read_table
 
 #: How byte-level tokenizer files split a text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Two ids, or a rank and an id, are held in one number: the first shifted by so many bits.
+_SHIFT = 24
+_ID = (1 << _SHIFT) - 1
 _NEVER = 1 << 60
 _SCAN_BYTES = 200
 _REMEMBERED = 300_000
@@ -126,7 +130,7 @@ class Encoder:
         self.merges = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.merges[vocab[left] << _SHIFT | vocab[right]] = rank << _SHIFT | vocab[left + right]
         self.special = {k: np.uint32(v).tobytes() for k, v in special.items()}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.words = _Words(self)
@@ -152,34 +156,34 @@ class Encoder:
         parts = [self.of_byte[b] for b in word]
         if len(word) > _SCAN_BYTES:
             return self._merge_long(parts)
-        known, none = self.merges.get, (_NEVER, 0)
-        ranks = [known(pair, none)[0] for pair in zip(parts, parts[1:], strict=False)]
+        known = self.merges.get
+        ranks = [known(a << _SHIFT | b, _NEVER) for a, b in zip(parts, parts[1:], strict=False)]
         while ranks and (low := min(ranks)) < _NEVER:
             i = ranks.index(low)
-            parts[i] = known((parts[i], parts[i + 1]))[1]
+            parts[i] = new = low & _ID
             del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = known((parts[i - 1], parts[i]), none)[0]
+                ranks[i - 1] = known(parts[i - 1] << _SHIFT | new, _NEVER)
             if i < len(ranks):
-                ranks[i] = known((parts[i], parts[i + 1]), none)[0]
+                ranks[i] = known(new << _SHIFT | parts[i + 1], _NEVER)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         known, n = self.merges.get, len(parts)
         after, before = [*range(1, n), -1], [*range(-1, n - 1)]
-        heap = [(m[0], i, parts[i], parts[i + 1]) for i in range(n - 1) if (m := known((parts[i], parts[i + 1])))]
+        heap = [(m, i, parts[i], parts[i + 1]) for i in range(n - 1) if (m := known(parts[i] << _SHIFT | parts[i + 1])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, left, right = heapq.heappop(heap)
+            m, i, left, right = heapq.heappop(heap)
             j = after[i]
             if parts[i] != left or j < 0 or parts[j] != right:
                 continue
-            parts[i], parts[j], after[i] = known((left, right))[1], -1, after[j]
+            parts[i], parts[j], after[i] = m & _ID, -1, after[j]
             if after[i] >= 0:
                 before[after[i]] = i
             for k in (before[i], i):
-                if k >= 0 and after[k] >= 0 and (m := known((parts[k], parts[after[k]]))):
-                    heapq.heappush(heap, (m[0], k, parts[k], parts[after[k]]))
+                if k >= 0 and after[k] >= 0 and (m := known(parts[k] << _SHIFT | parts[after[k]])) is not None:
+                    heapq.heappush(heap, (m, k, parts[k], parts[after[k]]))
         return [x for x in parts if x >= 0]
 
 
@@ -191,7 +195,8 @@ class _Words(dict):
         self.encoder = encoder
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encoder.merge(word.encode("utf-8", "replace")), "<u4").tobytes()
+        ids = self.encoder.merge(word.encode("utf-8", "replace"))
+        ids = pack(f"<{len(ids)}I", *ids)
         if len(word) <= _SCAN_BYTES:
             self[word] = ids
         return ids
