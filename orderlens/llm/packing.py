@@ -12,14 +12,18 @@ last sequences of each pack are partly empty.
 
 from __future__ import annotations
 
+import base64
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import load, read_tokenizer
+from orderlens.llm.bpe import WORDS
 from orderlens.llm.common import read_table
 
 PACK_TOKENS = 4 << 20
@@ -33,6 +37,10 @@ def pack_sequences(
 
     One row per sequence:
 
+    ``tokenizer`` is a rank file of a byte-level BPE (default: the one in the folder that
+    TOKENIZER_DIR names); a special token's string in a text is ordinary text, so only real ends
+    of documents carry ``end_token``.
+
     * ``token_ids``: ``length`` little-endian unsigned 32-bit ids, padded with ``end_token``;
     * ``positions``: the position of each token in its segment, unsigned 32-bit, 0 where a
       segment starts and throughout the padding;
@@ -46,14 +54,15 @@ def pack_sequences(
     """
     if length < 2:
         raise ValueError("length must be at least 2")
-    blob = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        blob = docs.sparkSession.sparkContext.broadcast(f.read())  # a few MB
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = load(blob.value), np.uint32(end_token).tobytes()
+        encoder = _load(blob.value)
         pieces, held = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.frombuffer(encoder.encode(text.as_py() or "") + end, "<u4")
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), np.uint32(end_token))
                 pieces += [(doc, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= PACK_TOKENS:
@@ -65,6 +74,13 @@ def pack_sequences(
     return rows.mapInArrow(task, "token_ids binary, positions binary, cu_seqlens array<int>, doc_ids array<long>, offsets array<long>")
 
 
+@lru_cache(maxsize=2)
+def _load(blob: bytes) -> tiktoken.Encoding:
+    """The encoder of a rank file, kept per worker process."""
+    ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, blob.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def packed_sequences_report(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed sequences of 2,048 tokens."""
     return pack_sequences(read_table(spark, folder, "documents"))

@@ -37,7 +37,8 @@ def test_every_character_class_splits_alike():
 
 
 def test_packing_is_lossless(spark):
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD)] + [(None, "no id")], "doc_id long, text string")
+    odd = [*ODD, " " * 300_000 + "x", "y" * 300_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd)] + [(None, "no id")], "doc_id long, text string")
     found = {}
     for r in pack_sequences(docs, length=64).collect():
         ids, places = np.frombuffer(r.token_ids, "<u4"), np.frombuffer(r.positions, "<u4")
@@ -46,7 +47,8 @@ def test_packing_is_lossless(spark):
             found.setdefault(doc, []).append((at, ids[a:b].tolist()))
             assert places[a:b].tolist() == list(range(b - a))
     t = theirs()
-    for i, text in [*enumerate(ODD), (None, "no id")]:
+    t.encode_special_tokens = True
+    for i, text in [*enumerate(odd), (None, "no id")]:
         assert sum((x for _, x in sorted(found[i])), []) == [*t.encode(text or "", add_special_tokens=False).ids, 50256]
 
 
