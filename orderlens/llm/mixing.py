@@ -127,16 +127,18 @@ def _solve(rows: DataFrame, share: np.ndarray, least: float, steps: int, toleran
     if not tokens.sum():
         return history
     want = share * (np.max(tokens / share) if least >= 1 else tokens.sum())
-    # Distances are taken relative to the target and rates move by document, not by token; this is the
-    # largest step that cannot overshoot.
-    scale = 1 / want
-    size = 1 / np.linalg.eigvalsh(np.sqrt(scale)[:, None] * spread * np.sqrt(scale)).max()
+    # Distances are measured in the metric of how far domains overlap in the same documents. A full
+    # gradient step then meets the targets at once unless rates run into their bound, and never overshoots.
+    metric = np.linalg.pinv(spread, hermitian=True)
     for _ in range(steps):
         off = tokens - want
         if np.abs(off).max() <= tolerance * want.sum():
             break
-        history.append(size * scale * off)
-        tokens = sums(history)[:, 0]
+        history.append(metric @ off)
+        before, tokens = tokens, sums(history)[:, 0]
+        # The least rate can keep a target out of reach; the steps then end where they change nothing.
+        if np.abs(tokens - before).max() <= 0.01 * tolerance * want.sum():
+            break
     return history
 
 
