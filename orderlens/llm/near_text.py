@@ -13,7 +13,8 @@
 
 Signatures only propose; every reported link has been confirmed on full sets.
 For two texts with similarity 0.85, 32 trees miss the pair with a chance of
-about 4 in 100,000 in the most crowded regions and far less elsewhere.
+about 4 in 100,000 in the most crowded regions and far less elsewhere; for a
+similarity of 0.8 that chance is about 3 in 1,000.
 """
 
 from __future__ import annotations
