@@ -17,11 +17,11 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFram
     maximum (a constant spans value - 0.5 to value + 0.5). Bins are half-open,
     the last one also holds the maximum; empty bins are listed with n = 0.
 
-    The minimum and maximum come from one scalar subquery, so the data is not
-    joined to anything and all counting is a partial aggregation.
+    Rows are counted per distinct value first; the range (a scalar subquery) and
+    the bins both come from those counts.
     """
-    v = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    s = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
+    v = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("f"))
+    s = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("f").alias("n"))
     s = s.select(
         F.struct(
             F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
@@ -32,7 +32,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFram
     lo, hi, n = s.getField("lo"), s.getField("hi"), s.getField("n")
     width = (hi - lo) / F.lit(float(bins))
     b = F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins)).cast("int")
-    counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = v.groupBy(b.alias("bin")).agg(F.sum("f").alias("n"))
     frame = (
         v.sparkSession.range(1, bins + 1)
         .select(F.col("id").cast("int").alias("bin"))
@@ -49,23 +49,30 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFram
     )
 
 
-def _whiskers(df: DataFrame, group: str, value: str, quartiles: DataFrame) -> DataFrame:
-    """Whiskers and outlier counts from per-group quartiles (one row per group,
-    columns g, n, q1, median, q3). Values are joined to their group's fences
-    and reduced with conditional min, max and count: partial aggregations."""
+def _value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Rows per group and distinct value: columns _g, _v, _f.
+
+    The shuffle is on both, so a group that holds most rows is counted by many
+    tasks, and what reaches the group's own task is one row per distinct value."""
+    pairs = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    return pairs.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_f"))
+
+
+def _whiskers(vals: DataFrame, quartiles: DataFrame) -> DataFrame:
+    """Whiskers and outlier counts from value counts and per-group quartiles (one
+    row per group, columns g, n, q1, median, q3). Values are joined to their
+    group's fences and reduced with conditional min, max and sum: partial
+    aggregations."""
     iqr = F.col("q3") - F.col("q1")
     fences = quartiles.select(
         "*", (F.col("q1") - 1.5 * iqr).alias("_lo_f"), (F.col("q3") + 1.5 * iqr).alias("_hi_f")
     )
-    vals = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
     joined = vals.join(fences, vals["_g"].eqNullSafe(fences["g"]))
     v = F.col("_v")
     agg = joined.groupBy("g", "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo_f"), v)).alias("_wl"),
         F.max(F.when(v <= F.col("_hi_f"), v)).alias("_wh"),
-        F.count(F.when((v < F.col("_lo_f")) | (v > F.col("_hi_f")), 1)).alias("n_outliers"),
+        F.sum(F.when((v < F.col("_lo_f")) | (v > F.col("_hi_f")), F.col("_f")).otherwise(0)).alias("n_outliers"),
     )
     return agg.select(
         F.col("g").alias("state"),
@@ -84,14 +91,13 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     whiskers at the farthest values within 1.5 IQR (never inside the box) and
     the outlier count. Exact percentiles keep one count per distinct value of a
     group; use :func:`box_stats_approx` for groups too large for that."""
-    v = F.col(value).cast("double")
+    counts = _value_counts(df, group, value)
     q = (
-        df.where(v.isNotNull())
-        .groupBy(F.col(group).alias("g"))
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"))
+        counts.groupBy(F.col("_g").alias("g"))
+        .agg(F.sum("_f").alias("n"), F.percentile("_v", [0.25, 0.5, 0.75], F.col("_f")).alias("_q"))
         .select("g", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     )
-    return _whiskers(df, group, value, q)
+    return _whiskers(counts, q)
 
 
 def box_stats_approx(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
@@ -108,7 +114,7 @@ def box_stats_approx(df: DataFrame, group: str, value: str, accuracy: int = 1000
         )
         .select("g", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     )
-    return _whiskers(df, group, value, q)
+    return _whiskers(_value_counts(df, group, value), q)
 
 
 def outlier_rows(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -116,9 +122,9 @@ def outlier_rows(df: DataFrame, group: str, value: str) -> DataFrame:
     quartiles (as in :func:`box_stats`), all columns kept."""
     v = F.col(value).cast("double")
     q = (
-        df.where(v.isNotNull())
-        .groupBy(F.col(group).alias("_g"))
-        .agg(F.percentile(v, [0.25, 0.75]).alias("_q"))
+        _value_counts(df, group, value)
+        .groupBy("_g")
+        .agg(F.percentile("_v", [0.25, 0.75], F.col("_f")).alias("_q"))
         .select("_g", F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
     )
     iqr = F.col("_q3") - F.col("_q1")

@@ -15,6 +15,7 @@ from orderlens.operators.keys import order_by_column, with_dense_key
 from orderlens.plans.quality import constraint_check, violations_summary
 from orderlens.plans.warehouse import WarehouseBuilder
 from orderlens.schema import COUNTED_TABLES, RAW_SCHEMAS, WAREHOUSE, referencing_facts
+from orderlens.session import staged
 from orderlens.sources.raw import RawSource
 from orderlens.sources.warehouse import StoredWarehouse
 
@@ -48,32 +49,33 @@ def land_raw(raw: RawSource, out_dir: str) -> DataFrame:
 
 
 def staged_warehouse(raw: RawSource) -> dict[str, DataFrame]:
-    """Build the eight tables and checkpoint each once (in the shared
-    checkpoint folder), so validation and the write read the same rows and the
-    build is not repeated. Shared inputs (cleaned orders, dates) are
-    checkpointed first and reused by the tables built from them."""
+    """Build the eight tables and stage each once as Parquet (in the shared
+    checkpoint folder), so validation and the write read the same rows, each
+    constraint rule reads only its own columns, and the build is not repeated.
+    Shared inputs (cleaned orders, dates) are staged first and reused by the
+    tables built from them."""
     b = WarehouseBuilder(raw)
-    b.__dict__["clean_orders"] = b.clean_orders.checkpoint(eager=True)
-    staged = {}
+    b.__dict__["clean_orders"] = staged(b.clean_orders, "clean_orders")
+    tables = {}
     for name in ["dim_date", "dim_customer", "dim_product", "dim_seller", "dim_order", "dim_geolocation"]:
-        staged[name] = b.table(name).checkpoint(eager=True)
-        b.__dict__[name] = staged[name]
+        tables[name] = staged(b.table(name), name)
+        b.__dict__[name] = tables[name]
     for name in ["fact_order_items", "fact_order_delivery"]:
-        staged[name] = b.table(name).checkpoint(eager=True)
-    return staged
+        tables[name] = staged(b.table(name), name)
+    return tables
 
 
 def full_refresh(raw: RawSource, store: StoredWarehouse) -> DataFrame:
     """Build, validate and replace all eight stored tables; return the stored
     row counts of the six counted tables. When any rule is violated nothing is
     written and :class:`ConstraintViolation` names the violations."""
-    staged = staged_warehouse(raw)
-    bad = violations_summary(constraint_check(staged))
+    tables = staged_warehouse(raw)
+    bad = violations_summary(constraint_check(tables))
     if bad:
         raise ConstraintViolation(f"warehouse not written, violations: {bad}")
     store.create()
     for name in WAREHOUSE:
-        store.replace(name, staged[name])
+        store.replace(name, tables[name])
     return store.row_counts(COUNTED_TABLES)
 
 

@@ -3,8 +3,8 @@
 Six dimensions (date, customer, product, seller, order, geolocation) and two
 facts (order items, order delivery). "First" always means arrival order
 (``_src_ord``: file, then row position); surrogate keys number rows 1..N in that
-order. Every table is a lazy plan: nothing is collected, and the caller decides
-whether to write, checkpoint or query it.
+order. Nothing is collected. Every table is a lazy plan, except that a numbered
+item fact stages its rows first; the caller decides whether to write or query it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from orderlens.functions.time import parse_timestamp, weekday_name, whole_days
 from orderlens.operators.dedup import first_by_arrival
 from orderlens.operators.keys import with_dense_key
 from orderlens.schema import WAREHOUSE
+from orderlens.session import staged
 from orderlens.sources.raw import ORD, RawSource
 
 ORDER_TIMESTAMPS = [
@@ -205,9 +206,12 @@ def fact_order_items(
     seller_ids: DataFrame,
     keys: bool = True,
 ) -> DataFrame:
-    """The item fact: :func:`item_fact_rows` keyed 1..N in line arrival order."""
+    """The item fact: :func:`item_fact_rows` keyed 1..N in line arrival order.
+
+    Numbering reads its rows twice (to count and to number), so they are staged
+    first and the joins run once."""
     rows = item_fact_rows(raw_items, orders, reviews, dates, product_ids, seller_ids)
-    return _keyed(rows, "order_item_key", keys)
+    return _keyed(staged(rows, "item_fact_rows") if keys else rows, "order_item_key", keys)
 
 
 def fact_order_delivery(orders: DataFrame, raw_items: DataFrame, dates: DataFrame, keys: bool = True) -> DataFrame:

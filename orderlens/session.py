@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; the session owner may apply them.
 RECOMMENDED_CONF = {
@@ -52,3 +52,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write rows once as Parquet under the shared checkpoint folder and read them back.
+
+    Cuts lineage like a checkpoint, but later steps read only the columns they use.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

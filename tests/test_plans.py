@@ -7,6 +7,7 @@ import re
 import pytest
 
 from orderlens import jobs
+from orderlens.plans import warehouse
 
 PURE_JOBS = [
     "clean_orders", "dim_date", "dim_customer", "dim_product", "dim_seller", "dim_order", "dim_geolocation",
@@ -43,3 +44,15 @@ def test_sales_report_scans_only_used_columns(spark, data_dir, capsys):
     assert "shipping_limit_date" not in items_scan
     reviews_scans = [line for line in plan.splitlines() if "raw_order_reviews.parquet" in line]
     assert not reviews_scans
+
+
+def test_item_fact_is_built_once(spark, data_dir, capsys, monkeypatch):
+    built = []
+    monkeypatch.setattr(warehouse, "staged", lambda df, name, stage=warehouse.staged: built.append(df) or stage(df, name))
+    df = jobs.fact_order_items(spark, os.path.join(data_dir, "sf0.001"))
+    scans = []
+    for plan in (*built, df):
+        capsys.readouterr()
+        plan.explain()
+        scans.append(sum("FileScan" in x and "raw_order_items.parquet" in x for x in capsys.readouterr().out.splitlines()))
+    assert scans == [1, 0]
