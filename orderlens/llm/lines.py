@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import read_table
+from orderlens.llm.common import read_table, stored
 
 #: A line must have this many characters to pair documents; shorter ones are common by chance.
 RARE_CHARS = 20
@@ -42,7 +42,9 @@ def drop_shared_lines(docs: DataFrame, rare_chars: int = RARE_CHARS) -> DataFram
     each = known.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("lines", "rare"))).alias("x"))
     each = each.where("x.rare").select("doc_id", F.col("x.lines").alias("line"))
     first = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = each.join(first.select("line", "first"), "line").where("first < doc_id").select("doc_id", "first").distinct()
+    # Stored, so that both sides of the join are plain shuffles and Spark can split a line that very many documents hold.
+    first = stored(first.select("line", "first"), "shared-lines")
+    pairs = each.join(first, "line").where("first < doc_id").select("doc_id", "first").distinct()
     lists = known.groupBy("doc_id").agg(F.min("lines").alias("lines"))
     earlier = lists.select(F.col("doc_id").alias("first"), F.col("lines").alias("base"))
     aligned = pairs.join(earlier, "first").join(lists, "doc_id").select("doc_id", "base", "lines").mapInArrow(_align, "doc_id long, gone array<int>")
