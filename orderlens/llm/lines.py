@@ -3,8 +3,9 @@
 Documents are paired through lines they share: each line of a document points to
 the earliest document that holds the same line. A pair is then aligned by
 patience diff: lines that occur once in both documents and keep their order are
-fixed points, and equal lines next to them join the block. Aligned blocks are
-deleted from the later document.
+fixed points, and the gaps between them are aligned in the same way. A gap without
+such lines is aligned by its longest common subsequence. Aligned blocks are deleted
+from the later document.
 
 Only the earliest holder of a line becomes a partner, so the number of pairs grows
 with the number of lines, however many documents share one.
@@ -68,31 +69,67 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def aligned_lines(base: list[int], lines: list[int]) -> list[int]:
     """Places in ``lines`` that patience diff aligns with ``base``; blank lines (0) only inside a block."""
-    once = lambda x: {k for k, n in Counter(x).items() if n == 1 and k}
-    both = once(base) & once(lines)
-    place = {x: i for i, x in enumerate(base) if x in both}
-    found = []
-    for at, i in _longest_rising([(place[x], j) for j, x in enumerate(lines) if x in both]):
-        found.append((at, i))
-    if not found and base == lines:
-        found = [(i, i) for i, x in enumerate(lines) if x]
+    left, right = [i for i, x in enumerate(base) if x], [j for j, x in enumerate(lines) if x]
     gone = set()
-    low = (-1, -1)
-    for n, (i, j) in enumerate(found):
-        high = found[n + 1] if n + 1 < len(found) else (len(base), len(lines))
-        gone.add(j)
-        a, b = i - 1, j - 1
-        while a > low[0] and b > low[1] and base[a] == lines[b]:
-            gone.add(b)
-            a, b = a - 1, b - 1
-        a, b = i + 1, j + 1
-        while a < high[0] and b < high[1] and base[a] == lines[b]:
-            gone.add(b)
-            a, b = a + 1, b + 1
-        low = (a - 1, b - 1)
+    for i, j in _matches([base[i] for i in left], [lines[j] for j in right]):
+        gone.add(right[j])
+        for step in (-1, 1):
+            a, b = left[i] + step, right[j] + step
+            while 0 <= a < len(base) and 0 <= b < len(lines) and base[a] == lines[b] == 0:
+                gone.add(b)
+                a, b = a + step, b + step
     return sorted(gone)
 
 
+def _matches(base: list[int], lines: list[int]) -> Iterator[tuple[int, int]]:
+    """Aligned places: equal ends of a gap, then lines that are unique inside it, then the gaps between those."""
+    gaps = [(0, len(base), 0, len(lines))]
+    while gaps:
+        a, b, c, d = gaps.pop()
+        while a < b and c < d and base[a] == lines[c]:
+            yield a, c
+            a, c = a + 1, c + 1
+        while a < b and c < d and base[b - 1] == lines[d - 1]:
+            b, d = b - 1, d - 1
+            yield b, d
+        held, asked = Counter(base[a:b]), Counter(lines[c:d])
+        place = {x: i for i, x in enumerate(base[a:b], a) if held[x] == asked[x] == 1}
+        if place:
+            for i, j in _longest_rising([(place[x], j) for j, x in enumerate(lines[c:d], c) if x in place]):
+                yield i, j
+                gaps.append((a, i, c, j))
+                a, c = i + 1, j + 1
+            gaps.append((a, b, c, d))
+        else:
+            left, right = [i for i in range(a, b) if base[i] in asked], [j for j in range(c, d) if lines[j] in held]
+            for i, j in _common_subsequence([base[i] for i in left], [lines[j] for j in right]):
+                yield left[i], right[j]
+
+
+def _common_subsequence(base: list[int], lines: list[int]) -> Iterator[tuple[int, int]]:
+    """Places of a longest common subsequence, from the last to the first.
+
+    Each row of the usual table is one integer: a bit is 0 where the length grows.
+    """
+    places, full = {}, (1 << len(base)) - 1
+    for i, x in enumerate(base):
+        places[x] = places.get(x, 0) | 1 << i
+    rows = [full]
+    for x in lines:
+        row = rows[-1]
+        hit = row & places.get(x, 0)
+        rows.append((row + hit | row - hit) & full)
+    i, j = len(base), len(lines)
+    while i and j:
+        if rows[j] >> i - 1 & 1:
+            i -= 1
+        elif rows[j - 1] >> i - 1 & 1:
+            i, j = i - 1, j - 1
+            yield i, j
+        else:
+            j -= 1
+
+
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Longest run of pairs, in order, whose first numbers rise."""
     tops, piles, before = [], [], {}

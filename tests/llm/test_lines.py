@@ -1,4 +1,6 @@
-from orderlens.llm.lines import aligned_lines, drop_shared_lines
+import random
+
+from orderlens.llm.lines import _common_subsequence, aligned_lines, drop_shared_lines
 
 A, B, C, D = ("this line is long enough %s" % x for x in "abcd")
 
@@ -29,3 +31,18 @@ def test_alignment():
     assert aligned_lines([5, 1, 5], [5, 1, 5]) == [0, 1, 2]  # repeated lines join a block
     assert aligned_lines([0, 7], [0, 8]) == []
     assert aligned_lines([4, 4], [4, 4]) == [0, 1]
+
+
+def test_alignment_inside_gaps():
+    assert aligned_lines([1, 2, 8, 1, 2], [9, 1, 2, 7]) == [1, 2]  # no line is unique in both
+    assert aligned_lines([1, 2, 5, 1, 3], [6, 1, 7, 5, 8, 1]) == [1, 3, 5]  # unique only between fixed points
+    rng = random.Random(5)
+    for _ in range(300):
+        a, b = (rng.choices([1, 2, 3], k=rng.randint(0, 9)) for _ in "ab")
+        size = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                size[i + 1][j + 1] = size[i][j] + 1 if x == y else max(size[i][j + 1], size[i + 1][j])
+        found = list(_common_subsequence(a, b))[::-1]
+        assert len(found) == size[-1][-1] and all(a[i] == b[j] for i, j in found)
+        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(found, found[1:], strict=False))
