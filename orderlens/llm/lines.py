@@ -7,8 +7,10 @@ fixed points, and the gaps between them are aligned in the same way. A gap witho
 such lines is aligned by its longest common subsequence. Aligned blocks are deleted
 from the later document.
 
-Only the earliest holder of a line becomes a partner, so the number of pairs grows
-with the number of lines, however many documents share one.
+Lines that are left although an earlier document holds them, say because the order
+differs, are tried again with their next earlier holder, until none has a new partner.
+Each time only what is left of the document is aligned. So every pair deletes a line,
+and the number of pairs is at most the number of lines, however many documents share one.
 """
 
 from __future__ import annotations
@@ -37,19 +39,32 @@ def drop_shared_lines(docs: DataFrame, rare_chars: int = RARE_CHARS) -> DataFram
     and the first of them in text order stands for the others when later documents are aligned.
     An empty table gives no rows.
     """
-    hashes = F.transform(F.split("text", "\n"), lambda x: F.when(F.trim(x) == "", F.lit(0)).otherwise(F.xxhash64(x)))
-    rare = F.transform(F.split("text", "\n"), lambda x: F.char_length(x) >= rare_chars)
-    known = docs.where("doc_id is not null and text is not null").select("doc_id", hashes.alias("lines"), rare.alias("rare"))
-    each = known.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("lines", "rare"))).alias("x"))
-    each = each.where("x.rare").select("doc_id", F.col("x.lines").alias("line"))
+    split = F.split("text", "\n")
+    hashes = F.transform(split, lambda x: F.when(F.trim(x) == "", F.lit(0)).otherwise(F.xxhash64(x)))
+    known = docs.where("doc_id is not null and text is not null").select("doc_id", F.struct(hashes.alias("lines"), F.transform(split, F.char_length).alias("sizes")).alias("x"))
+    lists = stored(known.groupBy("doc_id").agg(F.min("x").alias("x")).select("doc_id", "x.*"), "line-hashes")
+    none = F.array().cast("array<int>")
+    keys = lambda rows: rows.mapInArrow(lambda b: _keys(b, rare_chars), "doc_id long, line long")
+    each = keys(lists.withColumn("gone", none))
     first = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     # Stored, so that both sides of the join are plain shuffles and Spark can split a line that very many documents hold.
     first = stored(first.select("line", "first"), "shared-lines")
-    pairs = each.join(first, "line").where("first < doc_id").select("doc_id", "first").distinct()
-    lists = known.groupBy("doc_id").agg(F.min("lines").alias("lines"))
+    holders = stored(each.join(first, "line").select("doc_id", "line", "first"), "line-holders")
     earlier = lists.select(F.col("doc_id").alias("first"), F.col("lines").alias("base"))
-    aligned = pairs.join(earlier, "first").join(lists, "doc_id").select("doc_id", "base", "lines").mapInArrow(_align, "doc_id long, gone array<int>")
-    gone = aligned.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("removed_lines"))
+    left, kind, open_ = lists.select("*", none.alias("gone"), F.array().cast("array<long>").alias("tried")), "inner", holders.where("first < doc_id")
+    while not open_.isEmpty():
+        pairs = open_.select("doc_id", "first").distinct().join(earlier, "first").join(left, "doc_id").where(~F.array_contains("tried", F.col("first")))
+        aligned = pairs.select("doc_id", "first", "base", "lines", "gone").mapInArrow(_align, "doc_id long, first long, more array<int>")
+        new = aligned.groupBy("doc_id").agg(F.flatten(F.collect_list("more")).alias("more"), F.collect_list("first").alias("partners"))
+        gone = F.array_sort(F.array_union("gone", F.coalesce("more", none))).alias("gone")
+        tried = F.concat("tried", F.coalesce("partners", F.array().cast("array<long>"))).alias("tried")
+        left, kind = stored(left.join(new, "doc_id", kind).select("doc_id", "lines", "sizes", gone, tried), "lines-left"), "left"
+        # All documents try the holders of a line in the same order, so one next holder a line is enough.
+        open_ = stored(keys(left).join(first, "line").where("first < doc_id"), "open-lines")
+        later = holders.select("line", F.col("doc_id").alias("next")).join(open_.select("line", "first").distinct(), "line").where("next > first")
+        first = stored(later.groupBy("line").agg(F.min("next").alias("first")), "next-holders")
+        open_ = open_.select("doc_id", "line").join(first, "line").where("first < doc_id")
+    gone = left.where(F.size("gone") > 0).select("doc_id", F.col("gone").alias("removed_lines"))
     rows = docs.drop("removed_lines").join(gone, "doc_id", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(left)
@@ -61,10 +76,26 @@ def shared_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     return drop_shared_lines(read_table(spark, folder, "documents"))
 
 
+def _keys(batches: Iterator[pa.RecordBatch], rare_chars: int) -> Iterator[pa.RecordBatch]:
+    """The lines still in each document that can pair it with others."""
+    for batch in batches:
+        ids, keys = [], []
+        for doc, lines, sizes, gone in zip(*(batch[c].to_pylist() for c in ("doc_id", "lines", "sizes", "gone")), strict=True):
+            gone = set(gone)
+            found = {x for i, (x, n) in enumerate(zip(lines, sizes, strict=True)) if x and n >= rare_chars and i not in gone}
+            ids += [doc] * len(found)
+            keys += found
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "line"])
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        gone = [aligned_lines(a.as_py(), b.as_py()) for a, b in zip(batch["base"], batch["lines"], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(gone, pa.list_(pa.int32()))], ["doc_id", "gone"])
+        more = []
+        for base, lines, gone in zip(batch["base"], batch["lines"], batch["gone"], strict=True):
+            gone = set(gone.as_py())
+            left = [(i, x) for i, x in enumerate(lines.as_py()) if i not in gone]
+            more.append([left[i][0] for i in aligned_lines(base.as_py(), [x for _, x in left])])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["first"], pa.array(more, pa.list_(pa.int32()))], ["doc_id", "first", "more"])
 
 
 def aligned_lines(base: list[int], lines: list[int]) -> list[int]:

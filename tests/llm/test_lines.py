@@ -21,6 +21,13 @@ def test_later_copies_lose_shared_lines(spark):
     assert len(texts[16]) == 2
 
 
+def test_lines_left_over_meet_the_next_holder(spark):
+    rows = [(1, f"{A}\n{B}"), (2, f"x\n{B}\n{A}"), (3, f"{B}\n{A}\ny"), (4, f"{C}\n{D}"), (5, f"{D}\nz"), (6, f"{D}\n{C}\n{D}")]
+    got = {r.doc_id: r.text for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(got[2].split("\n")) == 2  # one of two lines in another order stays: there is no other holder
+    assert got[3] == "y" and got[5] == "z" and got[6] == ""
+
+
 def test_empty_table(spark):
     assert drop_shared_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
