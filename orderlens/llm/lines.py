@@ -1,7 +1,8 @@
 """Removal of lines that a document shares with an earlier one.
 
 Documents are paired through lines they share: each line of a document points to
-the earliest document that holds the same line. A pair is then aligned by
+the earliest document that holds the same line. Short lines count together with their
+neighbours, so that copies of lists, verse or code are found too. A pair is then aligned by
 patience diff: lines that occur once in both documents and keep their order are
 fixed points, and the gaps between them are aligned in the same way. A gap without
 such lines is aligned by its longest common subsequence. Aligned blocks are deleted
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import read_table, stored
 
-#: A line must have this many characters to pair documents; shorter ones are common by chance.
+#: Lines must have this many characters to pair documents; a shorter one is common by chance and counts with those after it.
 RARE_CHARS = 20
 
 
@@ -77,17 +78,37 @@ def shared_lines_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keys(batches: Iterator[pa.RecordBatch], rare_chars: int) -> Iterator[pa.RecordBatch]:
-    """The lines still in each document that can pair it with others."""
+    """The runs of lines, still in each document at least in part, that can pair it with others."""
     for batch in batches:
         ids, keys = [], []
         for doc, lines, sizes, gone in zip(*(batch[c].to_pylist() for c in ("doc_id", "lines", "sizes", "gone")), strict=True):
-            gone = set(gone)
-            found = {x for i, (x, n) in enumerate(zip(lines, sizes, strict=True)) if x and n >= rare_chars and i not in gone}
+            gone, found = set(gone), set()
+            for run in _runs([i for i, x in enumerate(lines) if x], sizes, rare_chars) if len(gone) < len(lines) else ():
+                if not gone or not gone.issuperset(run):
+                    found.add(lines[run[0]] if len(run) == 1 else hash(tuple([lines[i] for i in run])))
             ids += [doc] * len(found)
             keys += found
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "line"])
 
 
+def _runs(places: list[int], sizes: list[int], least: int) -> Iterator[list[int]]:
+    """From each line the shortest run of neighbours with ``least`` characters; one that ends the text stands for the last lines."""
+    end, held = 0, 0
+    for start, i in enumerate(places):
+        while held < least and end < len(places):
+            held += sizes[places[end]]
+            end += 1
+        if held < least:
+            while held < least and start:
+                start -= 1
+                held += sizes[places[start]]
+            if held >= least:
+                yield places[start:]
+            return
+        yield places[start:end]
+        held -= sizes[i]
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         more = []

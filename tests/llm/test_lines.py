@@ -28,6 +28,13 @@ def test_lines_left_over_meet_the_next_holder(spark):
     assert got[3] == "y" and got[5] == "z" and got[6] == ""
 
 
+def test_short_lines_pair_documents_together(spark):
+    verse = "\n".join(f"verse {i}" for i in range(9))
+    rows = [(1, verse), (2, verse), (3, f"new\n{verse}\n\nend"), (4, "verse 1\nother"), (5, f"{A}\n1\n2"), (6, f"{A}\n1\n2")]
+    got = {r.doc_id: r.text for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: verse, 2: "", 3: "new\n\nend", 4: "verse 1\nother", 5: f"{A}\n1\n2", 6: ""}
+
+
 def test_empty_table(spark):
     assert drop_shared_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
