@@ -13,12 +13,14 @@
 
 Signatures only propose; every reported link has been confirmed on full sets.
 For two texts with similarity 0.85, 32 trees miss the pair with a chance of
-about 4 in 100,000 in the most crowded regions and far less elsewhere; for a
-similarity of 0.8 that chance is about 3 in 1,000.
+about 4 in 100,000 in the most crowded regions and far less elsewhere. A lower
+threshold gets more trees, so that a pair at the threshold is missed no more often:
+56 trees for 0.8.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import connected_groups, read_table, stored
 
+#: Trees for a similarity of 0.85 or more, and the length of their signatures.
 TREES, DEPTH = 32, 8
 #: Rows that share a prefix, and the prefix length that then counts.
 DEPTH_BY_CROWD = ((0, 5), (64, 6), (512, 8))
@@ -49,13 +52,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     share an id are one node. A row with a null id stands alone: its component is
     null and it is kept. Other columns are ignored; an empty table gives no rows.
     """
+    trees = tree_count(percent)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = stored(rows.mapInArrow(_sign, "doc_id long, n_shingles long, class binary, signature binary"), "signatures")
+    signed = stored(rows.mapInArrow(lambda b: _sign(b, trees), "doc_id long, n_shingles long, class binary, signature binary"), "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     classes = known.groupBy("class").agg(F.min("doc_id").alias("first"))
     same = known.select("class", "doc_id").join(classes, "class").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     heads = known.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    groups = connected_groups(_neighbours(heads))
+    groups = connected_groups(_neighbours(heads, trees))
     links = same.union(_confirmed(rows.where("doc_id is not null"), groups, percent))
     found = connected_groups(links).withColumnRenamed("node", "doc_id")
     out = signed.select("doc_id", "n_shingles").join(found, "doc_id", "left")
@@ -68,10 +72,17 @@ def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
-def _neighbours(heads: DataFrame) -> DataFrame:
+def tree_count(percent: int) -> int:
+    """Trees that miss a pair with this similarity no more often than :data:`TREES` miss one with 85 percent."""
+    if percent >= 85:
+        return TREES
+    return math.ceil(TREES * math.log1p(-(0.85 ** DEPTH)) / math.log1p(-((percent / 100) ** DEPTH)))
+
+
+def _neighbours(heads: DataFrame, trees: int) -> DataFrame:
     """Links between neighbours in each tree's sorted order."""
     order = ["tree", "signature", "doc_id"]
-    rows = heads.select("doc_id", "signature").mapInArrow(_per_tree, "tree int, signature binary, doc_id long")
+    rows = heads.select("doc_id", "signature").mapInArrow(lambda b: _per_tree(b, trees), "tree int, signature binary, doc_id long")
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(ranged.mapInArrow(_links, "a long, b long, tree int, signature binary, doc_id long"), "neighbours")
     # The first and last row of every task: neighbours across a border of the sort.
@@ -126,14 +137,14 @@ def shingles(text: str | None, words: dict[bytes, int]) -> np.ndarray:
     return np.unique(out ^ (out >> np.uint64(29)))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
     words, rng = _WordHashes(), np.random.default_rng(7)
-    factors = rng.integers(1 << 62, size=(TREES * DEPTH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = rng.integers(1 << 62, size=(trees * DEPTH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         sizes, classes, signatures = [], [], []
         for text in batch["text"]:
             s = shingles(text.as_py(), words)
-            low = np.full(TREES * DEPTH, np.iinfo(np.uint64).max)
+            low = np.full(trees * DEPTH, np.iinfo(np.uint64).max)
             for at in range(0, len(s), 256):
                 low = np.minimum(low, (factors * s[at:at + 256]).min(axis=1))
             sizes.append(len(s))
@@ -142,15 +153,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "class", "signature"])
 
 
-def _per_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _per_tree(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
     width = 2 * DEPTH
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            cut = [s[i:i + width] for s in part["signature"].to_pylist() for i in range(0, TREES * width, width)]
-            trees = np.tile(np.arange(TREES, dtype=np.int32), part.num_rows)
-            ids = np.repeat(part["doc_id"].to_numpy(), TREES)
-            yield pa.RecordBatch.from_arrays([pa.array(trees), pa.array(cut, pa.binary()), pa.array(ids)], ["tree", "signature", "doc_id"])
+            cut = [s[i:i + width] for s in part["signature"].to_pylist() for i in range(0, trees * width, width)]
+            tree = np.tile(np.arange(trees, dtype=np.int32), part.num_rows)
+            ids = np.repeat(part["doc_id"].to_numpy(), trees)
+            yield pa.RecordBatch.from_arrays([pa.array(tree), pa.array(cut, pa.binary()), pa.array(ids)], ["tree", "signature", "doc_id"])
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

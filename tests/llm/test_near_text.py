@@ -62,3 +62,10 @@ def test_connected_groups_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1001, 1000), (7000, 7000)]
     got = {r.node: r.component for r in connected_groups(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000}
+
+
+def test_lower_thresholds_miss_no_more():
+    missed = lambda percent, depth: (1 - (percent / 100) ** depth) ** near_text.tree_count(percent)
+    assert near_text.tree_count(85) == near_text.tree_count(95) == near_text.TREES
+    for _, depth in near_text.DEPTH_BY_CROWD:
+        assert missed(80, depth) <= missed(85, depth)
