@@ -64,25 +64,20 @@ def clusters_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _means(rows: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """The centroids moved to the means of their vectors. Only one row per cluster reaches the driver."""
-    tree, length = VantageTree(centroids), centroids.shape[1]
+    """The centroids moved to the means of their vectors. Only their counts and sums reach the driver."""
+    tree, (n, length) = VantageTree(centroids), centroids.shape
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sums = np.zeros(len(centroids), np.int64), np.zeros(centroids.shape, np.int64)
+        sums = np.zeros((n, length + 1), np.int64)  # the last column counts
         for batch in batches:
             v = _matrix(batch["v"], length)
-            cluster, _ = tree.nearest(v)
-            counts += np.bincount(cluster, minlength=len(counts))
-            np.add.at(sums, cluster, v)
-        held = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held]), pa.array(list(sums[held]), pa.list_(pa.int64()))], ["cluster", "n", "sums"])
-
-    parts = rows.mapInArrow(task, "cluster long, n long, sums array<long>")
-    total = [F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(length)]
-    moved = centroids.copy()
-    for row in parts.groupBy("cluster").agg(F.sum("n").alias("n"), *total).collect():
-        moved[row["cluster"]] = [row[f"s{i}"] // row["n"] for i in range(length)]
-    return moved
+            np.add.at(sums, tree.nearest(v)[0], np.column_stack((v, np.ones(len(v), np.int64))))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "total"])
+
+    cells = rows.mapInArrow(task, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).collect()
+    sums = np.array([total for _, total in sorted(map(tuple, cells))], np.int64).reshape(n, length + 1)
+    held = sums[:, -1] > 0
+    return np.where(held[:, None], sums[:, :-1] // np.maximum(sums[:, -1:], 1), centroids)
 
 
 def _assign(batches: Iterator[pa.RecordBatch], tree: VantageTree) -> Iterator[pa.RecordBatch]:
