@@ -20,6 +20,7 @@ from orderlens.schema import WAREHOUSE
 from orderlens.session import new_work_dir
 from orderlens.operators.dedup import first_by_arrival
 from orderlens.sources.raw import ORD, open_raw
+from orderlens.sources.versioned import VersionedWarehouse
 from orderlens.sources.warehouse import StoredWarehouse
 from orderlens.streaming import orders as streams
 
@@ -165,7 +166,7 @@ def warehouse_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_items_insert_ignore(spark: SparkSession, raw_dir: str) -> DataFrame:
-    store = _new_store(spark, "items_load")
+    store = VersionedWarehouse(spark, new_work_dir(spark, "items_load")).create()
     batch = _builder(spark, raw_dir).fact_order_items.checkpoint(eager=True)
     for _ in range(2):
         load.insert_ignore(store, "fact_order_items", batch, ["order_id", "product_id", "seller_id"])
@@ -173,7 +174,7 @@ def fact_items_insert_ignore(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_delivery_insert_ignore(spark: SparkSession, raw_dir: str) -> DataFrame:
-    store = _new_store(spark, "delivery_load")
+    store = VersionedWarehouse(spark, new_work_dir(spark, "delivery_load")).create()
     batch = _builder(spark, raw_dir).fact_order_delivery.checkpoint(eager=True)
     for _ in range(2):
         load.insert_ignore(store, "fact_order_delivery", batch, ["order_id"])

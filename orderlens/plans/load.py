@@ -12,18 +12,15 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.dedup import first_by_arrival
 from orderlens.operators.keys import order_by_column, with_dense_key
-from orderlens.plans.quality import constraint_check, violations_summary
+from orderlens.plans.quality import require_no_violations
 from orderlens.plans.warehouse import WarehouseBuilder
 from orderlens.schema import COUNTED_TABLES, RAW_SCHEMAS, WAREHOUSE, referencing_facts
 from orderlens.session import staged
 from orderlens.sources.raw import RawSource
+from orderlens.sources.versioned import VersionedWarehouse
 from orderlens.sources.warehouse import StoredWarehouse
 
 
-class ConstraintViolation(RuntimeError):
-    """The built warehouse breaks a key, reference or length rule."""
-
-
 def land_raw(raw: RawSource, out_dir: str) -> DataFrame:
     """Write a typed copy of each raw table (missing tokens as NULL, arrival
     order kept in ``_src_ord``) as ``out_dir``/<table>.parquet, a folder that
@@ -68,26 +65,26 @@ def staged_warehouse(raw: RawSource) -> dict[str, DataFrame]:
 def full_refresh(raw: RawSource, store: StoredWarehouse) -> DataFrame:
     """Build, validate and replace all eight stored tables; return the stored
     row counts of the six counted tables. When any rule is violated nothing is
-    written and :class:`ConstraintViolation` names the violations."""
+    written and :class:`~orderlens.plans.quality.ConstraintViolation` names the violations."""
     tables = staged_warehouse(raw)
-    bad = violations_summary(constraint_check(tables))
-    if bad:
-        raise ConstraintViolation(f"warehouse not written, violations: {bad}")
+    require_no_violations(tables)
     store.create()
     for name in WAREHOUSE:
         store.replace(name, tables[name])
     return store.row_counts(COUNTED_TABLES)
 
 
-def insert_ignore(store: StoredWarehouse, name: str, batch: DataFrame, key_columns: list[str]) -> int:
+def insert_ignore(store: VersionedWarehouse | StoredWarehouse, name: str, batch: DataFrame, key_columns: list[str]) -> int:
     """Append the batch rows whose ``key_columns`` are not stored yet.
 
     Batch order is the order of the batch's own surrogate key. Among batch rows
     sharing a key the first wins; rows with a NULL key column are always
     appended; stored rows never change. New surrogate keys continue from the
     stored maximum in batch order. The new rows are checkpointed before the
-    append, so the append never reads the table it writes, and a rerun (also
-    after a stop) appends nothing twice. Returns the number of rows appended."""
+    append, so the append never reads the table it writes, and a rerun appends
+    nothing twice. In a :class:`VersionedWarehouse` an append that stops part-way
+    leaves no rows, so a rerun also gives the keys of an uninterrupted load.
+    Returns the number of rows appended."""
     spec = WAREHOUSE[name]
     key = spec.key
     b = batch.select(*spec.column_names).withColumn("_bord", order_by_column(key))

@@ -2,7 +2,9 @@
 
 Tables are created from the registry in :mod:`orderlens.schema`, replaced with
 ``INSERT OVERWRITE``, appended with ``INSERT INTO`` and emptied with
-``TRUNCATE TABLE``, so every change goes through Spark's atomic file commit.
+``TRUNCATE TABLE``. Readers may see part of a change while Spark moves its files,
+and a load that stops then must be run again. Loads that need all or nothing use
+:mod:`orderlens.sources.versioned`.
 """
 
 from __future__ import annotations

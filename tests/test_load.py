@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import load, reports
+from orderlens.plans.quality import ConstraintViolation
 from orderlens.plans.seed import load_sample
 from orderlens.plans.warehouse import WarehouseBuilder
 from orderlens.schema import COUNTED_TABLES, WAREHOUSE
@@ -67,7 +68,7 @@ def test_violations_stop_the_load_before_any_write(spark, raw_dir, tmp_dir):
     })
     store = _store(spark, tmp_dir)
     load_sample(store)
-    with pytest.raises(load.ConstraintViolation) as err:
+    with pytest.raises(ConstraintViolation) as err:
         load.full_refresh(open_raw(spark, folder), store)
     assert "customer_state" in str(err.value) and "foreign_key" in str(err.value)
     assert store.table("dim_order").count() == 7
