@@ -7,6 +7,8 @@ included) is kept byte for byte.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,11 @@ def nan_to_null(col: Column | str) -> Column:
     raw files; Spark would otherwise group, sort and average it as a number)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.nanvl(c, F.lit(None).cast("double"))
+
+
+def without_accents(text: str) -> str:
+    """The canonical decomposition of a text without its combining marks: 'São' gives 'Sao'.
+
+    Spark has no such function, so use it on distinct values in a Pandas UDF.
+    """
+    return text if text.isascii() else "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M")

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import delivery, load, model, quality, reports
+from orderlens.plans import baskets, cities, customers, delivery, forecast, load, model, quality, reports, sellers
 from orderlens.plans.warehouse import CLEAN_ORDER_COLUMNS, WarehouseBuilder, first_reviews
 from orderlens.schema import WAREHOUSE
 from orderlens.session import new_work_dir
@@ -217,6 +217,25 @@ review_score_distribution = _report(reports.review_score_distribution)
 zip_prefix_locations = _report(reports.zip_prefix_locations)
 
 
+customer_rfm_scores = _report(customers.customer_rfm_scores)
+customer_cohort_retention = _report(customers.customer_cohort_retention)
+products_bought_together = _report(baskets.products_bought_together)
+
+
+def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, sales, lateness and review score per seller."""
+    raw = open_raw(spark, raw_dir)
+    wh = WarehouseBuilder(raw, keys=False)
+    return sellers.seller_scorecard(wh, wh.clean_orders, raw.table("raw_order_items"))
+
+
+def city_name_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The common name of every city spelling in the raw customers, sellers and locations."""
+    raw = open_raw(spark, raw_dir)
+    texts = {"raw_customers": "customer_city", "raw_sellers": "seller_city", "raw_geolocation": "geolocation_city"}
+    return cities.city_name_lookup(*[raw.table(table).select(column) for table, column in texts.items()])
+
+
 # ---------------------------------------------------------------- delivery analytics
 
 
@@ -325,6 +344,9 @@ def delivery_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run.metrics
 
 
+delivery_forecast = _report(forecast.delivery_forecast)
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -23,7 +23,6 @@ HEAVY = {
     "fact_delivery_insert_ignore",
     "orders_stream_clean",
     "fact_items_stream_load",
-    "delivery_kpi_stream",
 }
 
 
