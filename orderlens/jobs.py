@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import baskets, cities, customers, delivery, forecast, load, model, quality, reports, sellers
+from orderlens.plans import addresses, baskets, cities, complaints, customers, delivery, forecast, load, model, outlook, quality, reports, sellers, stages
 from orderlens.plans.warehouse import CLEAN_ORDER_COLUMNS, WarehouseBuilder, first_reviews
 from orderlens.schema import WAREHOUSE
 from orderlens.session import new_work_dir
@@ -236,6 +236,30 @@ def city_name_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
     return cities.city_name_lookup(*[raw.table(table).select(column) for table, column in texts.items()])
 
 
+def delivery_stage_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days in approval, handling and transit, for late and punctual orders of each month."""
+    return stages.delivery_stage_times(_report_wh(spark, raw_dir).clean_orders)
+
+
+def review_complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Words of review comments with their odds of marking a bad review."""
+    return complaints.review_complaint_words(spark.read.parquet(os.path.join(raw_dir, "raw_order_reviews.parquet")))
+
+
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every person's delivery addresses over time, written as a table of a new warehouse."""
+    raw = open_raw(spark, raw_dir)
+    wh = WarehouseBuilder(raw, keys=False)
+    zips = first_by_arrival(raw.table("raw_customers").select("customer_id", "customer_zip_code_prefix", ORD), "customer_id").drop(ORD)
+    history = addresses.customer_address_history(wh.clean_orders, wh.dim_customer.join(zips, "customer_id"))
+    table = _new_store(spark, "warehouse").name("customer_address_history")
+    history.write.saveAsTable(table)
+    return spark.table(table)
+
+
+sales_forecast = _report(outlook.sales_forecast)
+
+
 # ---------------------------------------------------------------- delivery analytics
 
 

@@ -9,6 +9,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.ranks import with_total_before
+from orderlens.session import staged
+
 BOX_COLUMNS = ["state", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]
 
 
@@ -58,6 +61,24 @@ def _value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
     return pairs.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_f"))
 
 
+def group_quantiles(counts: DataFrame, probabilities: list[float]) -> tuple[DataFrame, DataFrame]:
+    """Exact quantiles per group from value counts, interpolated at p(n - 1).
+
+    Returns one row per group (_g, n, and _q with a value per probability), and the counts, stored.
+    The values of a group are ranked by running totals over ranges, so no task holds them all."""
+    ranked = with_total_before(counts, "_v", "_f", "_before", group="_g")
+    ranked = staged(ranked, "ranked-values")
+    sizes = ranked.groupBy(F.col("_g").alias("g")).agg(F.sum("_f").alias("n"))
+    joined = ranked.join(sizes, F.col("_g").eqNullSafe(F.col("g")))
+    place = [F.lit(float(p)) * (F.col("n") - 1) for p in probabilities]
+    at = lambda i: F.max(F.when((F.col("_before") <= i) & (i < F.col("_before") + F.col("_f")), F.col("_v")))
+    ends = [at(end(p)).alias(f"_{name}{i}") for i, p in enumerate(place) for name, end in (("lo", F.floor), ("hi", F.ceil))]
+    found = joined.groupBy("_g", "n").agg(*ends)
+    share = [p - F.floor(p) for p in place]
+    q = [F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * x for i, x in enumerate(share)]
+    return found.select("_g", "n", F.array(*q).alias("_q")), ranked.select("_g", "_v", "_f")
+
+
 def _whiskers(vals: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Whiskers and outlier counts from value counts and per-group quartiles (one
     row per group, columns g, n, q1, median, q3). Values are joined to their
@@ -89,15 +110,9 @@ def _whiskers(vals: DataFrame, quartiles: DataFrame) -> DataFrame:
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Exact box-plot figures per group: quartiles interpolated at p(n-1),
     whiskers at the farthest values within 1.5 IQR (never inside the box) and
-    the outlier count. Exact percentiles keep one count per distinct value of a
-    group; use :func:`box_stats_approx` for groups too large for that."""
-    counts = _value_counts(df, group, value)
-    q = (
-        counts.groupBy(F.col("_g").alias("g"))
-        .agg(F.sum("_f").alias("n"), F.percentile("_v", [0.25, 0.5, 0.75], F.col("_f")).alias("_q"))
-        .select("g", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    )
-    return _whiskers(counts, q)
+    the outlier count."""
+    q, counts = group_quantiles(_value_counts(df, group, value), [0.25, 0.5, 0.75])
+    return _whiskers(counts, q.select(F.col("_g").alias("g"), "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(("q1", "median", "q3"))]))
 
 
 def box_stats_approx(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
@@ -121,12 +136,8 @@ def outlier_rows(df: DataFrame, group: str, value: str) -> DataFrame:
     """Rows of ``df`` whose ``value`` lies beyond 1.5 IQR of its group's exact
     quartiles (as in :func:`box_stats`), all columns kept."""
     v = F.col(value).cast("double")
-    q = (
-        _value_counts(df, group, value)
-        .groupBy("_g")
-        .agg(F.percentile("_v", [0.25, 0.75], F.col("_f")).alias("_q"))
-        .select("_g", F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
-    )
+    q, _ = group_quantiles(_value_counts(df, group, value), [0.25, 0.75])
+    q = q.select("_g", F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
     iqr = F.col("_q3") - F.col("_q1")
     joined = df.join(q, df[group].eqNullSafe(q["_g"]))
     return joined.where((v < F.col("_q1") - 1.5 * iqr) | (v > F.col("_q3") + 1.5 * iqr)).select(*df.columns)

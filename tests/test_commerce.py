@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.operators.ranks import with_total_before
+from orderlens.plans.addresses import customer_address_history
 from orderlens.plans.baskets import products_bought_together
 from orderlens.plans.cities import city_name_lookup
+from orderlens.plans.complaints import review_complaint_words
 
 
 def order(i, customer, when, delivered=None, limit=None):
@@ -118,3 +120,50 @@ def test_forecast_without_deliveries(spark, raw_dir):
     folder = raw_dir({"raw_orders": [order("o", "c", "2017-02-01 00:00:00")], "raw_order_items": [line("o", "x")], "raw_customers": [customer("c", "p")],
                       "raw_products": [{"product_id": "x"}], "raw_sellers": [{"seller_id": "s", "seller_zip_code_prefix": "1"}]})
     assert [tuple(r) for r in jobs.delivery_forecast(spark, folder).collect()] == [("o", None, 28.0, 0.0)]
+
+
+def test_words_of_low_reviews(spark):
+    # Made-up comments.
+    rows = [(1, "Ruim", "quebrado!"), (2, "RÚIM", None), (1, None, "tarde ²"), (5, "bom", None), (4, "bom", "NA"), (5, "ótimo", ""), (4, "ok_2", None), (3, "ruim", None), (1, "nan", "  ")]
+    reviews = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)] + [(0, *rows[0])], "review_id int, review_score int, review_comment_title string, review_comment_message string")
+    got = {r.word: tuple(r)[1:] for r in review_complaint_words(reviews).collect()}
+    assert got["ruim"] == (2, 0, pytest.approx(15)) and got["bom"][:2] == (0, 2) and set(got) == {"ruim", "quebrado", "tarde", "bom", "otimo", "ok", "2"}
+
+
+def test_address_history(spark):
+    """Compared with plain Python; one person spans several ranges."""
+    rng = random.Random(6)
+    customers = [(f"c{i}", rng.choice(["a", "a", "a", "b", f"p{i}", None]), rng.choice(["1", "2", None]), f"city{i}", "S") for i in range(900)]
+    orders = [(f"o{rng.random()}", c[0], rng.choice([None, *range(1, 28)])) for c in customers]
+    c = spark.createDataFrame(customers, "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string")
+    o = spark.createDataFrame(orders, "order_id string, customer_id string, day int")
+    o = o.withColumn("order_purchase_timestamp", F.expr("make_timestamp_ntz(2017, 1, day, 0, 0, 0)"))
+    by_id, expected = {x[0]: x for x in customers}, {}
+    for order_id, customer_id, day in sorted((x for x in orders if x[2]), key=lambda x: (x[2], x[0])):
+        _, person, zip_, city, _ = by_id[customer_id]
+        runs = expected.setdefault(person, [])
+        if runs and runs[-1][0] == zip_:
+            runs[-1][3] += 1
+        else:
+            runs.append([zip_, city, day, 1])
+    expected = {(p, i): (*r[:3], runs[i][2] if i < len(runs) else None, r[3]) for p, runs in expected.items() if p for i, r in enumerate(runs, 1)}
+    day = lambda t: t and t.day
+    rows = customer_address_history(o, c).collect()
+    got = {(r.customer_unique_id, r.version): (r.customer_zip_code_prefix, r.customer_city, day(r.valid_from), day(r.valid_to), r.orders) for r in rows}
+    assert got == expected and len(rows) == len(got)
+
+
+def test_sales_forecast_learns_only_from_the_past(spark, data_dir, raw_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = jobs.sales_forecast(spark, folder).collect()
+    weeks = sorted({r.week_start for r in rows})
+    assert len(weeks) == 16 and all((b - a).days == 7 for a, b in zip(weeks, weeks[1:], strict=False))
+    assert len(rows) == 16 * len({r.product_category_name for r in rows}) and all(r.predicted_sales >= 0 for r in rows)
+    assert all((r.actual_sales is None) == (r.week_start >= weeks[8]) for r in rows)
+    tables = {name: pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist() for name in ("raw_orders", "raw_order_items", "raw_products", "raw_sellers")}
+    late = {r["order_id"] for r in tables["raw_orders"] if str(weeks[0]) <= (r["order_purchase_timestamp"] or "")[:10] <= "2030"}
+    for r in tables["raw_order_items"]:
+        r["price"] = r["price"] * 10 if r["order_id"] in late else r["price"]
+    again = {(r.product_category_name, r.week_start): r for r in jobs.sales_forecast(spark, raw_dir(tables)).collect()}
+    checked = [(r, again[r.product_category_name, r.week_start]) for r in rows if r.week_start < weeks[8]]
+    assert all(a.predicted_sales == pytest.approx(b.predicted_sales) for a, b in checked) and any(a.actual_sales != b.actual_sales for a, b in checked)

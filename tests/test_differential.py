@@ -67,7 +67,7 @@ def test_correlation_matches_pandas_pairwise(spark):
 
 def test_box_stats_match_numpy(spark):
     rng = np.random.default_rng(13)
-    data = {g: rng.lognormal(2, 0.6, size) for g, size in [("x", 200), ("y", 57), ("z", 2)]}
+    data = {g: rng.lognormal(2, 0.6, size) for g, size in [("x", 200), ("y", 57), ("z", 2), ("most", 3000)]}
     df = spark.createDataFrame([(g, float(v)) for g, vs in data.items() for v in vs], "g string, v double")
     for r in stats.box_stats(df, "g", "v").collect():
         vs = np.sort(data[r.state])
