@@ -9,9 +9,11 @@ such lines is aligned by its longest common subsequence. Aligned blocks are dele
 from the later document.
 
 Lines that are left although an earlier document holds them, say because the order
-differs, are tried again with their next earlier holder, until none has a new partner.
-Each time only what is left of the document is aligned. So every pair deletes a line,
-and the number of pairs is at most the number of lines, however many documents share one.
+differs, are tried again with the next earlier holders, until none has a new partner.
+Only what the partners before have left of the document is aligned. Each pass tries twice
+as many holders as the one before, so that a line repeated a thousand times takes ten passes.
+A document only gets so far if each partner deletes a line, so the number of pairs stays
+below twice the number of lines, however many documents share one.
 """
 
 from __future__ import annotations
@@ -19,15 +21,20 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import read_table, stored
 
 #: Lines must have this many characters to pair documents; a shorter one is common by chance and counts with those after it.
 RARE_CHARS = 20
+#: Size of the largest table that an alignment keeps whole, in bits.
+TABLE_BITS = 1 << 26
 
 
 def drop_shared_lines(docs: DataFrame, rare_chars: int = RARE_CHARS) -> DataFrame:
@@ -36,40 +43,54 @@ def drop_shared_lines(docs: DataFrame, rare_chars: int = RARE_CHARS) -> DataFram
     Returns all rows and columns of ``docs`` with the remaining lines in ``text``, plus
     ``removed_lines`` (their numbers from 0, or null) as the last column. Lines end at a line feed
     and must be equal to the last character. "Earlier" means a smaller ``doc_id``. Null texts and
-    rows with a null id stay as they are; rows that share an id are not compared with each other,
-    and the first of them in text order stands for the others when later documents are aligned.
-    An empty table gives no rows.
+    rows with a null id stay as they are. Rows that share an id are not compared with each other;
+    each loses what earlier documents hold, and one of their texts stands for the id when later
+    documents are aligned. An empty table gives no rows.
     """
     split = F.split("text", "\n")
     hashes = F.transform(split, lambda x: F.when(F.trim(x) == "", F.lit(0)).otherwise(F.xxhash64(x)))
-    known = docs.where("doc_id is not null and text is not null").select("doc_id", F.struct(hashes.alias("lines"), F.transform(split, F.char_length).alias("sizes")).alias("x"))
-    lists = stored(known.groupBy("doc_id").agg(F.min("x").alias("x")).select("doc_id", "x.*"), "line-hashes")
-    none = F.array().cast("array<int>")
-    keys = lambda rows: rows.mapInArrow(lambda b: _keys(b, rare_chars), "doc_id long, line long")
-    each = keys(lists.withColumn("gone", none))
-    first = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    # Stored, so that both sides of the join are plain shuffles and Spark can split a line that very many documents hold.
-    first = stored(first.select("line", "first"), "shared-lines")
-    holders = stored(each.join(first, "line").select("doc_id", "line", "first"), "line-holders")
-    earlier = lists.select(F.col("doc_id").alias("first"), F.col("lines").alias("base"))
-    left, kind, open_ = lists.select("*", none.alias("gone"), F.array().cast("array<long>").alias("tried")), "inner", holders.where("first < doc_id")
-    while not open_.isEmpty():
-        pairs = open_.select("doc_id", "first").distinct().join(earlier, "first").join(left, "doc_id").where(~F.array_contains("tried", F.col("first")))
-        aligned = pairs.select("doc_id", "first", "base", "lines", "gone").mapInArrow(_align, "doc_id long, first long, more array<int>")
-        new = aligned.groupBy("doc_id").agg(F.flatten(F.collect_list("more")).alias("more"), F.collect_list("first").alias("partners"))
-        gone = F.array_sort(F.array_union("gone", F.coalesce("more", none))).alias("gone")
-        tried = F.concat("tried", F.coalesce("partners", F.array().cast("array<long>"))).alias("tried")
-        left, kind = stored(left.join(new, "doc_id", kind).select("doc_id", "lines", "sizes", gone, tried), "lines-left"), "left"
-        # All documents try the holders of a line in the same order, so one next holder a line is enough.
-        open_ = stored(keys(left).join(first, "line").where("first < doc_id"), "open-lines")
-        later = holders.select("line", F.col("doc_id").alias("next")).join(open_.select("line", "first").distinct(), "line").where("next > first")
-        first = stored(later.groupBy("line").agg(F.min("next").alias("first")), "next-holders")
-        open_ = open_.select("doc_id", "line").join(first, "line").where("first < doc_id")
-    gone = left.where(F.size("gone") > 0).select("doc_id", F.col("gone").alias("removed_lines"))
-    rows = docs.drop("removed_lines").join(gone, "doc_id", "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(left)
-    return rows.withColumn("text", text).select(*docs.drop("removed_lines").columns, "removed_lines")
+    copy = F.xxhash64("text").alias("copy")
+    known = docs.where("doc_id is not null and text is not null").select("doc_id", copy, F.struct(hashes.alias("lines"), F.transform(split, F.char_length).alias("sizes")).alias("x"))
+    own = ["doc_id", "copy"]
+    lists = stored(known.groupBy(own).agg(F.min("x").alias("x")).select(*own, "x.*"), "line-hashes")
+    heads = lists.groupBy("doc_id").agg(F.min("copy").alias("copy"))
+    none, nobody = F.array().cast("array<int>"), F.array().cast("array<long>")
+    keys = lambda rows: rows.mapInArrow(lambda b: _keys(b, rare_chars), "doc_id long, copy long, line long")
+    each = stored(keys(lists.withColumn("gone", none)), "line-keys")
+    holders = each.join(heads, own, "left_semi").select("doc_id", "line")
+    last = each.groupBy("line").agg(F.max("doc_id").alias("last"))
+    # Stored, so that both sides of each join are plain shuffles and Spark can split a line that very many documents hold.
+    next_ = holders.groupBy("line").agg(F.min("doc_id").alias("first")).join(last, "line").where("first < last").select("line", "first")
+    next_ = stored(next_, "shared-lines")
+    holders = stored(holders.join(next_.select("line"), "line", "left_semi"), "line-holders")
+    bases = lists.join(heads, own, "left_semi").select(F.col("doc_id").alias("first"), F.col("lines").alias("base"))
+    left, open_, tries = lists.select("*", none.alias("gone"), nobody.alias("tried")), each, 1
+    while True:
+        pairs = open_.join(next_, "line").where("first < doc_id").select(*own, "first").distinct()
+        pairs = stored(pairs.join(left.select(*own, "tried"), own).where(~F.array_contains("tried", F.col("first"))).drop("tried"), "line-pairs")
+        if pairs.isEmpty():
+            break
+        asking = left.join(pairs.select(own), own, "left_semi").select(*own, F.lit(None).cast("long").alias("first"), "lines", "gone")
+        dealt = asking.union(pairs.join(bases, "first").select(*own, "first", "base", none)).repartition(*own).sortWithinPartitions(*own, "first")
+        new = dealt.mapInArrow(_align, "doc_id long, copy long, more array<int>, partners array<long>")
+        gone = F.array_sort(F.concat("gone", F.coalesce("more", none))).alias("gone")
+        left = left.join(new, own, "left").select(*own, "lines", "sizes", gone, F.concat("tried", F.coalesce("partners", nobody)).alias("tried"))
+        left = stored(left, "lines-left")
+        # All documents try the holders of a line in the same order, so one list of next holders a line is enough.
+        open_ = stored(keys(left.where(F.size("tried") > 0)).join(next_.select("line").distinct(), "line", "left_semi"), "open-lines")
+        tries *= 2
+        passed = next_.groupBy("line").agg(F.max("first").alias("passed")).join(open_.select("line").distinct(), "line", "left_semi")
+        later = holders.join(passed, "line").where("doc_id > passed").select("line", F.col("doc_id").alias("first"))
+        place = F.row_number().over(Window.partitionBy("line").orderBy("first"))
+        next_ = stored(later.withColumn("place", place).where(F.col("place") <= tries).drop("place"), "next-holders")
+    flags = F.pandas_udf(lambda gone, n: pd.Series([_flags(g, k) for g, k in zip(gone, n, strict=True)]), "array<boolean>")
+    gone = left.where(F.size("gone") > 0).select(*own, F.col("gone").alias("removed_lines"), flags("gone", F.size("lines")).alias("flags"))
+    gone = gone.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.struct("removed_lines", "flags").alias("_gone"))
+    rows = docs.drop("removed_lines")
+    joined = rows.join(gone, (rows["doc_id"] == gone["_id"]) & (F.xxhash64(rows["text"]) == gone["_copy"]), "left")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.col("_gone.flags")[i]), "\n")
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    return joined.withColumn("text", text).select(*rows.columns, F.col("_gone.removed_lines").alias("removed_lines"))
 
 
 def shared_lines_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,15 +101,23 @@ def shared_lines_report(spark: SparkSession, folder: str) -> DataFrame:
 def _keys(batches: Iterator[pa.RecordBatch], rare_chars: int) -> Iterator[pa.RecordBatch]:
     """The runs of lines, still in each document at least in part, that can pair it with others."""
     for batch in batches:
-        ids, keys = [], []
-        for doc, lines, sizes, gone in zip(*(batch[c].to_pylist() for c in ("doc_id", "lines", "sizes", "gone")), strict=True):
+        counts, keys = [], []
+        for lines, sizes, gone in zip(*(batch[c].to_pylist() for c in ("lines", "sizes", "gone")), strict=True):
             gone, found = set(gone), set()
             for run in _runs([i for i, x in enumerate(lines) if x], sizes, rare_chars) if len(gone) < len(lines) else ():
                 if not gone or not gone.issuperset(run):
                     found.add(lines[run[0]] if len(run) == 1 else hash(tuple([lines[i] for i in run])))
-            ids += [doc] * len(found)
+            counts.append(len(found))
             keys += found
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "line"])
+        own = [pa.array(np.repeat(batch[c].to_numpy(), counts)) for c in ("doc_id", "copy")]
+        yield pa.RecordBatch.from_arrays([*own, pa.array(keys, pa.int64())], ["doc_id", "copy", "line"])
+
+
+def _flags(gone: list[int], n: int) -> np.ndarray:
+    """For each of ``n`` lines whether it is gone."""
+    flags = np.zeros(n, bool)
+    flags[gone] = True
+    return flags
 
 
 def _runs(places: list[int], sizes: list[int], least: int) -> Iterator[list[int]]:
@@ -110,13 +139,27 @@ def _runs(places: list[int], sizes: list[int], least: int) -> Iterator[list[int]
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align each text with its partners, one after the other. Its own row comes first, with an empty ``first``."""
+    names, kinds = ["doc_id", "copy", "more", "partners"], [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+    make = lambda rows: pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+    now, left = None, []
     for batch in batches:
-        more = []
-        for base, lines, gone in zip(batch["base"], batch["lines"], batch["gone"], strict=True):
-            gone = set(gone.as_py())
-            left = [(i, x) for i, x in enumerate(lines.as_py()) if i not in gone]
-            more.append([left[i][0] for i in aligned_lines(base.as_py(), [x for _, x in left])])
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["first"], pa.array(more, pa.list_(pa.int32()))], ["doc_id", "first", "more"])
+        done = []
+        for doc, copy, first, lines, gone in zip(*(batch[c] for c in ("doc_id", "copy", "first", "lines", "gone")), strict=True):
+            lines = lines.as_py()
+            if not first.is_valid:
+                done += [now] if now else []
+                now, gone = (doc.as_py(), copy.as_py(), [], []), set(gone.as_py())
+                left = [(i, x) for i, x in enumerate(lines) if i not in gone]
+                continue
+            hit = set(aligned_lines(lines, [x for _, x in left]))
+            now[2].extend(left[i][0] for i in hit)
+            now[3].append(first.as_py())
+            left = [x for i, x in enumerate(left) if i not in hit]
+        if done:
+            yield make(done)
+    if now:
+        yield make([now])
 
 
 def aligned_lines(base: list[int], lines: list[int]) -> list[int]:
@@ -161,17 +204,45 @@ def _matches(base: list[int], lines: list[int]) -> Iterator[tuple[int, int]]:
 def _common_subsequence(base: list[int], lines: list[int]) -> Iterator[tuple[int, int]]:
     """Places of a longest common subsequence, from the last to the first.
 
-    Each row of the usual table is one integer: a bit is 0 where the length grows.
+    The table of lengths is only built for short lists. Longer ones are cut in two where the
+    lengths of both parts add up to the most, so memory grows with the lines and not their square.
     """
-    places, full = {}, (1 << len(base)) - 1
+    parts = [(0, len(base), 0, len(lines))]
+    while parts:
+        a, b, c, d = parts.pop()
+        if (b - a) * (d - c) <= TABLE_BITS or d - c == 1:
+            yield from ((a + i, c + j) for i, j in _from_table(base[a:b], lines[c:d]))
+            continue
+        half = (c + d) // 2
+        ahead, back = _lengths(base[a:b], lines[c:half]), _lengths(base[a:b][::-1], lines[half:d][::-1])
+        cut = a + int((ahead + back[::-1]).argmax())
+        parts += [(a, cut, c, half), (cut, b, half, d)]
+
+
+def _rows(base: list[int], lines: list[int]) -> Iterator[int]:
+    """Rows of the usual table of lengths, each as one integer: a bit is 0 where the length grows."""
+    held: dict[int, list[int]] = {}
     for i, x in enumerate(base):
-        places[x] = places.get(x, 0) | 1 << i
-    rows = [full]
+        held.setdefault(x, []).append(i)
+    places = lru_cache(maxsize=1024)(lambda x: sum(1 << i for i in held.get(x, ())))
+    row = full = (1 << len(base)) - 1
+    yield row
     for x in lines:
-        row = rows[-1]
-        hit = row & places.get(x, 0)
-        rows.append((row + hit | row - hit) & full)
-    i, j = len(base), len(lines)
+        hit = row & places(x)
+        row = (row + hit | row - hit) & full
+        yield row
+
+
+def _lengths(base: list[int], lines: list[int]) -> np.ndarray:
+    """Length of the longest common subsequence of ``lines`` and each beginning of ``base``."""
+    for row in _rows(base, lines):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(base) // 8 + 1, "little"), np.uint8), bitorder="little")
+    return np.append(0, np.cumsum(bits[:len(base)] == 0))
+
+
+def _from_table(base: list[int], lines: list[int]) -> Iterator[tuple[int, int]]:
+    rows, i, j = list(_rows(base, lines)), len(base), len(lines)
     while i and j:
         if rows[j] >> i - 1 & 1:
             i -= 1

@@ -18,7 +18,25 @@ def test_later_copies_lose_shared_lines(spark):
     assert texts[5] == [rows[0][1]] and texts[7] == ["own first line\nown last line"] and texts[9] == [""]
     assert len(texts[10][0].split("\n")) == 1  # both lines are in an earlier text, in another order: one block stays
     assert texts[11] == [D] and texts[12] == [None] and texts[13] == [""] and texts[14] == texts[15] == ["short"] and texts[None] == [A]
-    assert len(texts[16]) == 2
+    assert sorted(texts[16]) == ["", D]  # both held by document 11, once
+
+
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    rows = [(1, f"{A}\n{B}"), (2, f"{A}\nown"), (2, f"first line that no other document has\n{B}"), (3, "first line that no other document has")]
+    got = sorted((r.doc_id, r.text) for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got[:3] == [(1, rows[0][1]), (2, "first line that no other document has"), (2, "own")]
+
+
+def test_line_with_very_many_holders(spark, monkeypatch):
+    from orderlens.llm import lines
+
+    passes = []
+    monkeypatch.setattr(lines, "stored", lambda df, name, store=lines.stored: passes.append(name) or store(df, name))
+    rows = [(i, f"text {i}\n{A}") for i in range(200)] + [(500, "\n".join([A] * 150 + ["end"])), (501, "\n".join([A, "x"] * 400))]
+    got = {r.doc_id: r.text for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == f"text 0\n{A}" and all(got[i] == f"text {i}" for i in range(1, 200)) and got[500] == "end"
+    # 200 holders have the line once, and document 500 has it 150 times.
+    assert got[501].count(A) == 50 and passes.count("line-pairs") < 11
 
 
 def test_lines_left_over_meet_the_next_holder(spark):
@@ -60,3 +78,20 @@ def test_alignment_inside_gaps():
         found = list(_common_subsequence(a, b))[::-1]
         assert len(found) == size[-1][-1] and all(a[i] == b[j] for i, j in found)
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(found, found[1:], strict=False))
+
+
+def test_long_alignments_take_little_memory(monkeypatch):
+    from orderlens.llm import lines
+
+    rng = random.Random(9)
+    a, b = (rng.choices(range(1, 9), k=700) for _ in "ab")
+    whole = list(_common_subsequence(a, b))
+    monkeypatch.setattr(lines, "TABLE_BITS", 200)
+    cut = list(_common_subsequence(a, b))
+    assert len(cut) == len(whole) and all(a[i] == b[j] for i, j in cut) and all(p[0] > q[0] and p[1] > q[1] for p, q in zip(cut, cut[1:], strict=False))
+
+
+def test_very_long_text(spark):
+    rows = [(1, "\n".join([A, B] * 100_000)), (2, "\n".join([B, B, A] * 66_000))]
+    got = {r.doc_id: r for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == rows[0][1] and len(got[2].removed_lines) > 120_000
