@@ -85,12 +85,12 @@ def drop_shared_lines(docs: DataFrame, rare_chars: int = RARE_CHARS) -> DataFram
         next_ = stored(later.withColumn("place", place).where(F.col("place") <= tries).drop("place"), "next-holders")
     flags = F.pandas_udf(lambda gone, n: pd.Series([_flags(g, k) for g, k in zip(gone, n, strict=True)]), "array<boolean>")
     gone = left.where(F.size("gone") > 0).select(*own, F.col("gone").alias("removed_lines"), flags("gone", F.size("lines")).alias("flags"))
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.struct("removed_lines", "flags").alias("_gone"))
-    rows = docs.drop("removed_lines")
-    joined = rows.join(gone, (rows["doc_id"] == gone["_id"]) & (F.xxhash64(rows["text"]) == gone["_copy"]), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.col("_gone.flags")[i]), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    return joined.withColumn("text", text).select(*rows.columns, F.col("_gone.removed_lines").alias("removed_lines"))
+    # The rows travel as one column, so that their own column names can't clash.
+    rows = docs.drop("removed_lines").select(F.struct("*").alias("row"))
+    joined = rows.join(gone, (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("copy")), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: ~F.col("flags")[i]), "\n")
+    text = F.when(F.col("flags").isNull(), F.col("row.text")).otherwise(kept)
+    return joined.select(F.col("row").withField("text", text).alias("row"), "removed_lines").select("row.*", "removed_lines")
 
 
 def shared_lines_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,11 +16,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import read_table
+from orderlens.llm.common import read_table, stored
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Labelled addresses used for fitting, at most: the ones with the smallest hashes.
 TRAINING_ROWS = 20_000
+#: Largest table of suffixes that is sent to all tasks; a larger one is joined by shuffle.
+BROADCAST_BYTES = 16 << 20
 FEATURES = ("length", "depth", "digit_ratio", "entropy", "parameters", "host_parts", "suffix_length", "suffix_log_count")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -80,7 +82,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, threshold:
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdicts = reduce(lambda c, r: c.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), ""))
     rows = rows.withColumn("known", verdicts).withColumn("suffix", F.substring_index("host", ".", -1))
-    suffixes = rows.groupBy("suffix").agg(F.log1p(F.count("*")).alias("suffix_log_count"))
+    suffixes = stored(rows.groupBy("suffix").agg(F.log1p(F.count("*")).alias("suffix_log_count")), "suffixes")
+    # Most pages share a few suffixes, so a join by suffix would leave the work to a few tasks.
+    if (suffixes.agg(F.sum(F.octet_length("suffix") + 16)).first()[0] or 0) <= BROADCAST_BYTES:
+        suffixes = F.broadcast(suffixes)
     labelled = rows.where("known is not null").select("url", "host", "path", "suffix", (F.col("known") == "block").cast("double").alias("label"))
     labelled = labelled.orderBy(F.xxhash64("url"), "url").limit(training_rows)
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

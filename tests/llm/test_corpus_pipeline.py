@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from orderlens.llm.common import read_table
 
@@ -20,3 +22,14 @@ def test_empty_and_null_documents(spark, data_dir):
     for rows in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES[1:]:
             assert stage(spark, rows, f"{data_dir}/sf0.001").count() == rows.count(), name
+
+
+def test_clashing_columns(spark, data_dir):
+    """Columns named like those that the stages work with change nothing."""
+    names = ["copies", "copy", "gone", "flags", "line", "first", "rate", "score", "class", "component", "kept", "node", "domain", "row", "_id"]
+    docs = read_table(spark, f"{data_dir}/sf0.001", "documents").limit(60)
+    more = docs.select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, more, f"{data_dir}/sf0.001")
+        assert out.columns == more.columns, name
+        assert sorted(map(tuple, out.select(docs.columns).collect()), key=repr) == sorted(map(tuple, stage(spark, docs, f"{data_dir}/sf0.001").collect()), key=repr), name
