@@ -14,39 +14,48 @@ from pyspark.sql import functions as F
 from orderlens.llm.bpe import encode
 from orderlens.llm.common import read_table, stored
 from orderlens.llm.lines import drop_shared_lines
-from orderlens.llm.mixing import LANGUAGE_TARGETS, language_labels, mixing_rates
+from orderlens.llm.mixing import LANGUAGE_TARGETS, language_labels, repeat_documents
 from orderlens.llm.near_text import near_duplicates
 from orderlens.llm.quality import keep_good
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
+    """Drop the documents that the quality model rejects.
+
+    Null and empty texts are scored like others. Repeated rows share a score, so they stay or go together.
+    """
     return keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete lines shared with an earlier document; a document that had nothing else goes."""
+    """Delete lines shared with an earlier document; a document that had nothing else goes.
+
+    Null and empty texts and rows with a null id stay. Rows that share an id are not compared with each other.
+    """
     left = drop_shared_lines(docs)
     emptied = F.col("removed_lines").isNotNull() & (F.trim("text") == "")
     return _sized(left.where(~emptied), docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with a similarity of 0.8 or more, the one with the smallest id."""
+    """Keep one document of each group with a similarity of 0.8 or more, the one with the smallest id.
+
+    Texts without words and rows with a null id stay. Rows that share an id stay or go together.
+    """
     copies = near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of languages that fall short of their share; none is dropped."""
-    labelled = language_labels(docs, read_table(spark, sf_dir, "labels"))
-    rates = mixing_rates(docs, labelled, LANGUAGE_TARGETS).select("doc_id", "copies").where("copies > 1").distinct()
-    copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
-    return docs.join(rates, "doc_id", "left").select(*docs.columns, copies.alias("copy")).select(docs.columns)
+    """Repeat documents of languages that fall short of their share; none is dropped.
+
+    Null and empty texts stay once. Repeated rows are repeated each.
+    """
+    return repeat_documents(docs, language_labels(docs, read_table(spark, sf_dir, "labels")), LANGUAGE_TARGETS)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document."""
+    """Encode every document. Null and empty texts give no ids; repeated rows are encoded each."""
     return encode(docs)
 
 
