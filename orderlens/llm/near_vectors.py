@@ -77,9 +77,10 @@ def near_vectors_report(spark: SparkSession, folder: str) -> DataFrame:
 def _principal_axes(heads: DataFrame) -> dict[int, np.ndarray]:
     """By vector length: an orthogonal basis, the directions of most weight first.
 
-    Each task sums products of its vectors; only one matrix of length x length numbers
-    per vector length reaches the driver.
+    Each task sums products of its vectors. The matrix rows of all tasks are added up, packed,
+    before the driver gets them: one matrix of length x length numbers per vector length.
     """
+    schema = "size int, i int, v binary"
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -89,14 +90,17 @@ def _principal_axes(heads: DataFrame) -> dict[int, np.ndarray]:
                 x = _unit(np.array(batch["v"].filter(pa.array(size == n)).to_pylist()))
                 total[n] = total.get(n, 0) + x.T @ x
         for n, m in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([n] * m.size, pa.int32()), pa.array(range(m.size), pa.int32()), pa.array(m.ravel())], ["size", "i", "v"])
-
-    sums = heads.select("size", "v").mapInArrow(task, "size int, i int, v double").groupBy("size", "i").agg(F.sum("v").alias("v")).collect()
-    out = {}
-    for n in {r["size"] for r in sums}:
-        m = np.array([v for _, v in sorted((r["i"], r["v"]) for r in sums if r["size"] == n)]).reshape(n, n)
-        out[n] = np.linalg.eigh(m)[1][:, ::-1]
-    return out
+            yield pa.RecordBatch.from_arrays([pa.array([n] * n, pa.int32()), pa.array(range(n), pa.int32()), pa.array([row.tobytes() for row in m])], ["size", "i", "v"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(v.as_buffer()) for v in rows["v"])
+        return rows.slice(0, 1).set_column(2, "v", pa.array([total.tobytes()]))
+
+    sums = heads.select("size", "v").mapInArrow(task, schema).groupBy("size", "i").applyInArrow(add, schema)
+    matrices: dict[int, np.ndarray] = {}
+    for size, i, row in sums.collect():
+        matrices.setdefault(size, np.empty((size, size)))[i] = np.frombuffer(row)
+    return {size: np.linalg.eigh(m)[1][:, ::-1] for size, m in matrices.items()}
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
