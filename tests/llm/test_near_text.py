@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from orderlens.llm import near_text
 from orderlens.llm.common import connected_groups
 
@@ -13,8 +15,7 @@ def brute_force(rows, percent=85):
     group = {d: d for d in sets}
     for a in sorted(sets):
         for b in sets:
-            same = len(sets[a] & sets[b])
-            if a < b and same and 100 * same >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and (same := len(sets[a] & sets[b])) and 100 * same >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
     return {d: (len(sets[d]), group[d], group[d] == d) for d in sets}
@@ -36,16 +37,24 @@ def made_rows(rng):
     return list(zip(ids, rows, strict=True))
 
 
-def check(spark, rows):
+def check(spark, rows, percent=85):
     docs = spark.createDataFrame([(d, t, 1, True) for d, t in rows], "doc_id long, text string, component long, kept boolean")
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_text.near_duplicates(docs).collect()}
-    assert got == brute_force(rows)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_text.near_duplicates(docs, percent).collect()}
+    assert got == brute_force(rows, percent)
 
 
 def test_equals_brute_force(spark):
     check(spark, made_rows(random.Random(3)))
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_finds_every_link_of_a_whole_table(spark, data_dir, percent):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
+    assert sum(not kept for _, _, kept in brute_force(rows, percent).values()) > 50
+    check(spark, rows, percent)
+
+
 def test_group_beyond_one_tile(spark, monkeypatch):
     monkeypatch.setattr(near_text, "TILE_BYTES", 3000)
     check(spark, made_rows(random.Random(4)))
