@@ -9,7 +9,8 @@
    the region: the more rows share a prefix, the more of it must agree.
 3. Linked texts form candidate groups. Within each, the full shingle sets are
    compared, starting from texts already linked, until no text outside the
-   linked ones is left to compare.
+   linked ones is left to compare. A group too large for one task is compared
+   in tiles, and tiles whose texts are already connected never meet.
 
 Signatures only propose; every reported link has been confirmed on full sets.
 For two texts with similarity 0.85, 32 trees miss the pair with a chance of
@@ -26,7 +27,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import connected_groups, read_table, stored
@@ -93,21 +94,63 @@ def _neighbours(heads: DataFrame, trees: int) -> DataFrame:
 
 def _confirmed(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links inside candidate groups that hold on full shingle sets."""
+    groups = groups.withColumnRenamed("node", "doc_id")
+    rows = rows.withColumn("bytes", F.octet_length("text"))
+    sizes = stored(rows.select("doc_id", "bytes").join(groups, "doc_id").groupBy("component").agg(F.sum("bytes").alias("n")), "group-sizes")
+    total, largest = (x or 0 for x in sizes.agg(F.sum("n"), F.max("n")).first())
     # A merge join at every size: the group table grows with the corpus, so it is never broadcast.
-    members = rows.join(groups.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
-    sizes = rows.select("doc_id", F.octet_length("text").alias("n")).join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    sizes = stored(sizes.groupBy("component").agg(F.sum("n").alias("n")), "group-sizes")
-    total = sizes.agg(F.sum("n")).first()[0] or 0
+    members = rows.join(groups.hint("merge"), "doc_id").join(sizes, "component")
+    if largest > TILE_BYTES:
+        members = stored(members, "candidates")
     buckets = max(1, 4 * total // TILE_BYTES)
-    # A group beyond one tile is cut into tiles, and every two tiles meet in a task of their own.
-    tiles = members.join(sizes.select("component", F.ceil(F.col("n") / TILE_BYTES).cast("int").alias("tiles")), "component")
-    tiles = tiles.withColumn("mine", F.pmod(F.xxhash64("doc_id"), F.greatest("tiles", F.lit(1))).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.greatest("tiles", F.lit(1)) - 1))
-    tiles = tiles.withColumn("other", other)
-    pair = F.struct(F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-    task = F.when(F.col("tiles") > 1, F.xxhash64("component", pair)).otherwise(F.pmod(F.xxhash64("component"), F.lit(buckets)))
-    tiles = tiles.select(task.alias("task"), "component", "doc_id", "text")
-    return tiles.groupBy("task").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
+    links = _compared(members.where(F.col("n") <= TILE_BYTES), F.pmod(F.xxhash64("component"), F.lit(buckets)), percent)
+    return links.union(_confirmed_large(members.where(F.col("n") > TILE_BYTES).drop("n"), percent)) if largest > TILE_BYTES else links
+
+
+def _confirmed_large(members: DataFrame, percent: int) -> DataFrame:
+    """Links inside groups beyond one tile, without comparing texts that are known to be connected.
+
+    Each tile is compared within itself, which leaves one leader for all texts it connects. Leaders are
+    dealt anew and compared as long as that halves their number. Then only tiles from different connected
+    parts meet. So a group of near copies is read about once, however large it is; only texts that stay
+    apart from the rest of their group meet all of it.
+    """
+    leaders, left, links = members, members.count(), None
+    while True:
+        tiles = leaders.groupBy("component").agg(_tiles(F.sum("bytes")).alias("tiles"))
+        task = F.xxhash64("component", F.pmod(F.xxhash64("doc_id"), "tiles"))
+        found = stored(_compared(leaders.join(tiles, "component"), task, percent), "tile-links")
+        links = found if links is None else links.union(found)
+        joined = found.count()
+        if 2 * joined < left or left <= 1:
+            break
+        left -= joined
+        leaders = members.join(links.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
+
+    parts = connected_groups(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    members = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    # A part beyond one tile has tiles of its own; the others of its group share some.
+    sizes = members.groupBy("component", "part").agg(F.sum("bytes").alias("n"))
+    own = F.col("n") > TILE_BYTES
+    split = sizes.groupBy("component").agg(F.count("*").alias("parts"), F.sum(F.when(~own, F.col("n"))).alias("rest")).where("parts > 1")
+    spread = sizes.join(split, "component").select("component", "part", F.when(own, F.col("part")).alias("only"), _tiles(F.when(own, F.col("n")).otherwise(F.col("rest"))).alias("tiles"))
+    place = F.when(F.col("only").isNull(), F.xxhash64("part")).otherwise(F.xxhash64("doc_id"))
+    dealt = members.join(spread, ["component", "part"]).withColumn("tile", F.xxhash64("component", "only", F.pmod(place, "tiles")))
+    tiles = stored(dealt.select("component", "tile", "only").distinct(), "tiles")
+    others = tiles.select("component", F.col("tile").alias("other"), F.col("only").alias("other_only"))
+    meet = tiles.join(others, "component").where(F.coalesce(F.col("only") != F.col("other_only"), F.lit(True)))
+    meet = meet.select("tile", F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other")).alias("pair"))
+    return links.union(_compared(dealt.join(meet, "tile"), F.col("pair"), percent))
+
+
+def _tiles(size: Column) -> Column:
+    return F.greatest(F.ceil(size / TILE_BYTES), F.lit(1)).cast("int")
+
+
+def _compared(members: DataFrame, task: Column, percent: int) -> DataFrame:
+    """Links ``(a, b)`` found in each task: every text ``b`` that its leader ``a`` is connected to."""
+    dealt = members.select(task.alias("task"), "component", "doc_id", "text")
+    return dealt.groupBy("task").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
 
 
 # --- inside a task ---------------------------------------------------------------------
@@ -194,7 +237,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """A spanning set of the links in each candidate group."""
+    """Connected texts of each candidate group, each linked to the leader that the search began with."""
     words, groups = _WordHashes(), {}
     for group, doc, text in zip(table["component"].to_pylist(), table["doc_id"].to_pylist(), table["text"], strict=True):
         groups.setdefault(group, {})[doc] = shingles(text.as_py(), words)
@@ -205,8 +248,10 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
         left, reached = np.ones(len(sets), bool), []
         while left.any():
-            at = reached.pop() if reached else int(np.flatnonzero(left)[0])
-            if left[at]:
+            if reached:
+                at = reached.pop()
+            else:
+                leader = at = int(np.flatnonzero(left)[0])
                 left[at] = False
             open_ = left[owner]
             owner, values = owner[open_], values[open_]
@@ -218,5 +263,5 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
             near = np.flatnonzero(left & (shared > 0) & (100 * shared >= percent * (sizes + sizes[at] - shared)))
             left[near] = False
             reached += near.tolist()
-            links += [(int(ids[at]), int(ids[i])) for i in near]
+            links += [(int(ids[leader]), int(ids[i])) for i in near]
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})

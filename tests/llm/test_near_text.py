@@ -60,6 +60,17 @@ def test_group_beyond_one_tile(spark, monkeypatch):
     check(spark, made_rows(random.Random(4)))
 
 
+def test_large_group_of_near_copies_and_strays(spark, monkeypatch):
+    """Invented texts: one large group of near copies, a chain that only its neighbours connect, and texts near the group but below the threshold."""
+    monkeypatch.setattr(near_text, "TILE_BYTES", 4000)
+    monkeypatch.setattr(near_text, "_neighbours", lambda heads, trees: heads.selectExpr("doc_id a", "0L b"))  # all are candidates of each other
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(0, 300, 2)]
+    rows += [(1000 + i, " ".join(f"c{k}" for k in range(5 * i, 5 * i + 100))) for i in range(60)]
+    rows += [(2000 + i, " ".join([*words[:50], *(f"s{i}-{k}" for k in range(50))])) for i in range(40)]
+    check(spark, rows)
+
+
 def test_odd_rows(spark):
     assert near_text.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f")]
