@@ -2,13 +2,16 @@
 side, the forest's laws, metrics and importances."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators.sampling import capped_sample
 from orderlens.plans import model
 from orderlens.plans.warehouse import WarehouseBuilder
+from orderlens.session import staged
 from orderlens.sources.raw import open_raw
 
 SMALL_FOREST = model.ForestParams(num_trees=12, max_depth=6)
@@ -31,6 +34,21 @@ def test_training_rows_capped_and_labelled(spark, data_dir):
     assert sorted(keys) == sorted(r.order_item_key for r in model.training_dataset(wh, cap=1000, seed=42).collect())
 
 
+@pytest.mark.parametrize("labelled_every", [1, 40])
+def test_draw_joins_few_items(spark, data_dir, monkeypatch, labelled_every):
+    wh = WarehouseBuilder(open_raw(spark, os.path.join(data_dir, "odd")))
+    tables = {name: staged(wh.table(name), name) for name in ("dim_order", "dim_customer", "dim_seller", "dim_date", "dim_product", "fact_order_items")}
+    delivered = F.when(F.crc32("order_id") % labelled_every == 0, F.col("order_delivered_customer_date"))
+    tables["dim_order"] = tables["dim_order"].withColumn("order_delivered_customer_date", delivered)
+    wh = SimpleNamespace(**tables)
+    joined, join = [], model.labelled_rows
+    monkeypatch.setattr(model, "labelled_rows", lambda wh, items=None: joined.append((wh.fact_order_items if items is None else items).count()) or join(wh, items))
+    drawn = {r.order_item_key for r in model.training_dataset(wh, cap=20).collect()}
+    assert joined[0] < wh.fact_order_items.count() / 4
+    assert len(joined) == 1 or labelled_every > 1  # rare labels need more items
+    assert drawn == {r.order_item_key for r in capped_sample(join(wh), ["order_item_key"], 20, 42).collect()} and len(drawn) == 20
+
+
 def test_split_sizes(run):
     counts = {r.split: r["count"] for r in run.split.groupBy("split").count().collect()}
     assert counts == {"train": 1400, "test": 600}
