@@ -62,7 +62,9 @@ def _after(version: int):
 def _unseen(rows: DataFrame, old: Snapshot, table: str, column: str) -> DataFrame:
     """Rows whose ``column`` the stored table doesn't hold yet. A null counts as a value."""
     seen = old.table(table).select(F.col(column).alias("_seen"))
-    return rows.join(seen, F.col(column).eqNullSafe(F.col("_seen")), "left_anti")
+    # Plain equality keeps rows where they are, if they are already dealt by this column; nulls are looked up apart.
+    null_seen = seen.where("_seen is null").select(F.count(F.lit(1)) > 0).scalar()
+    return rows.join(seen, F.col(column) == F.col("_seen"), "left_anti").where(F.col(column).isNotNull() | ~null_seen)
 
 
 def _continued(rows: DataFrame, old: Snapshot, table: str) -> DataFrame:
@@ -72,6 +74,15 @@ def _continued(rows: DataFrame, old: Snapshot, table: str) -> DataFrame:
     return rows.withColumn(key, F.col(key) + top)
 
 
+def _numbered(rows: DataFrame, old: Snapshot, table: str) -> DataFrame:
+    """New facts with keys in the order in which they are staged here.
+
+    A fact's key need only be unique, and this order spares a shuffle and a second run of the joins."""
+    key, place = WAREHOUSE[table].key, F.struct(F.col("_metadata.file_path").alias("file"), F.lit(0).cast("long").alias("block"), F.col("_metadata.row_index").alias("row"))
+    facts = staged(rows.select([c for c in WAREHOUSE[table].column_names if c != key]), f"new-{table}")
+    return _continued(with_dense_key(facts.select("*", place.alias(ORD)), key, contiguous=True), old, table)
+
+
 def _new_dimension_rows(raw: RawSource, orders: DataFrame, old: Snapshot, store: VersionedWarehouse) -> list[Part]:
     dated = orders.withColumn("full_date", F.to_date("order_purchase_timestamp"))
     rows = {
@@ -93,7 +104,7 @@ def _delivery_rows(orders: DataFrame, lines: DataFrame, old: Snapshot, new: Snap
     changed = changed.withColumns({"num_items": F.col("num_items") + F.col("_n"), "total_order_value": F.col("total_order_value") + F.col("_total")})
     # Lines that came before their order have waited for it.
     all_lines = old.table("waiting_items").unionByName(lines)
-    return changed, _continued(build.fact_order_delivery(orders, all_lines, new.dim_date), old, "fact_order_delivery")
+    return changed, _numbered(build.fact_order_delivery(orders, all_lines, new.dim_date, keys=False), old, "fact_order_delivery")
 
 
 def _placed(lines: DataFrame, new: Snapshot) -> DataFrame:
@@ -113,7 +124,7 @@ def _new_items(lines: DataFrame, old: Snapshot, new: Snapshot) -> DataFrame:
     fresh = first_by_arrival(lines.drop("order_item_id", "known"), ITEM_KEY).join(stored, ITEM_KEY, "left_anti")
     scored = fresh.join(new.table("first_reviews"), "order_id", "left")
     facts = scored.withColumns({"payment_value": F.lit(None).cast("decimal(18,2)"), "quantity": F.lit(1)})
-    return _continued(with_dense_key(staged(facts, "new_items"), "order_item_key"), old, "fact_order_items")
+    return _numbered(facts, old, "fact_order_items")
 
 
 def _rescored_items(reviews: DataFrame, old: Snapshot, new: Snapshot) -> DataFrame:

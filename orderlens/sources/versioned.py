@@ -63,7 +63,8 @@ class Snapshot:
         """The rows of a table, or those of the given blocks only."""
         schema = table_schema(name)
         paths = [p.path for p in self.parts if p.table_name == name and (blocks is None or p.block in blocks)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        # The filter tells the optimizer that there are no rows, so that joins with them go.
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema).where("false")
 
     def __getattr__(self, item: str) -> DataFrame:
         if item in WAREHOUSE:

@@ -96,3 +96,15 @@ def test_stopped_insert_leaves_no_rows(spark, data_dir, tmp_dir, monkeypatch):
     assert load.insert_ignore(store, "fact_order_items", batch, key) == batch.count()
     assert load.insert_ignore(store, "fact_order_items", batch, key) == 0
     assert sorted(map(tuple, store.table("fact_order_items").collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_unseen_rows_and_null_ids(spark, tmp_dir, capsys):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "seller_id string")
+    store = VersionedWarehouse(spark, os.path.join(tmp_dir, "warehouse")).create()
+    first = incremental._unseen(rows, store.snapshot(), "dim_seller", "seller_id")
+    assert {r[0] for r in first.collect()} == {"a", "b", None}
+    first.explain()
+    assert "Join" not in capsys.readouterr().out  # nothing is stored yet, so no row needs a shuffle
+    for stored, left in [("a", {"b", None}), (None, {"b"})]:
+        store.append("dim_seller", spark.createDataFrame([(1, stored, "x", "y")], "seller_key long, seller_id string, seller_city string, seller_state string"))
+        assert {r[0] for r in incremental._unseen(rows, store.snapshot(), "dim_seller", "seller_id").collect()} == left
